@@ -13,7 +13,7 @@ from __future__ import annotations
 from pathlib import Path
 
 _ROOT = Path(__file__).resolve().parent
-_FOLDERS = ("operators", "plans", "streaming")
+_FOLDERS = ("operators", "plans", "streaming", "sources")
 
 
 def _find(name: str) -> Path:
