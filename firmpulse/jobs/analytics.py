@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmpulse.jobs.marts import _events, _firms, _roster, _users, engagement_panel
+from firmpulse.jobs.marts import REPORT_DATE, _events, _firms, _roster, _users, engagement_panel
 from firmpulse.operators import activity as act
 from firmpulse.operators import diagnostics as dg
 from firmpulse.operators import revenue as rv
@@ -159,3 +159,27 @@ def engagement_by_seat_role(spark: SparkSession, location: str) -> DataFrame:
 def approx_distinct_users_by_firm_month(spark: SparkSession, location: str) -> DataFrame:
     """Approximate distinct users per firm and month, from HLL sketches."""
     return act.approx_distinct_users_by_firm_month(_events(spark, location))
+
+
+# -- learned views -----------------------------------------------------------
+
+
+def usage_tier_clustering(spark: SparkSession, location: str, k: int = 4) -> DataFrame:
+    """Usage segments of user-months learned by k-means."""
+    from firmpulse.operators.models import usage_tier_clustering as cluster
+
+    return cluster(engagement_panel(spark, location), k)
+
+
+def firm_churn_prediction(spark: SparkSession, location: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Chance of each firm having no active user next month."""
+    from firmpulse.operators.models import firm_churn_prediction as predict
+
+    return predict(engagement_panel(spark, location), as_of)
+
+
+def user_churn_prediction(spark: SparkSession, location: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Chance of each user being inactive next month."""
+    from firmpulse.operators.models import user_churn_prediction as predict
+
+    return predict(engagement_panel(spark, location), as_of)
