@@ -192,25 +192,56 @@ def firm_usage_summary(
 
     A firm without panel rows, or with a NULL id, keeps its profile and has
     NULL (not 0) in every other column.
+
+    The panel is read once: it is rolled up to (firm, month), and a single
+    per-firm aggregate over that rollup yields both the lifetime columns and
+    the row of the latest month before the cut-off. The panel is dense (every
+    member of a firm has a row in every observed month), so the firm's
+    distinct users are its users in any one month.
     """
-    profile = firm_profile(stg_firms, as_of)
-    lifetime = firm_lifetime_usage(ue).where(F.col("firm_id").isNotNull())
-    snapshot = firm_latest_snapshot(ue, as_of, include_partial_month)
-    return (
-        profile.join(lifetime, "firm_id", "left")
-        .join(snapshot, "firm_id", "left")
-        .select(
-            "firm_id",
-            "firm_size",
-            "arr_in_thousands_usd",
-            "created_date",
-            "tenure_months",
-            *LIFETIME_COLUMNS,
-            "latest_complete_month",
-            *SNAPSHOT_COLUMNS,
-            *FREQUENCY_COLUMNS,
-            *VOLUME_COLUMNS,
-        )
+    cutoff = snapshot_cutoff(as_of, include_partial_month)
+    rollup = firm_month_rollup(ue).where(F.col("firm_id").isNotNull())
+    snap_fields = [c for c in rollup.columns if c != "firm_id"]
+    per_firm = rollup.groupBy("firm_id").agg(
+        F.max("n_users").alias("cnt_users"),
+        F.sum("cnt_total_queries").alias("cnt_queries"),
+        F.sum("cnt_assistant_queries").alias("cnt_assistant_queries"),
+        F.sum("cnt_vault_queries").alias("cnt_vault_queries"),
+        F.sum("cnt_workflow_queries").alias("cnt_workflow_queries"),
+        F.max_by(F.struct(*snap_fields), F.when(F.col("month") < cutoff, F.col("month"))).alias("r"),
+    )
+    r = F.col("r")
+    combined = per_firm.select(
+        "firm_id",
+        "cnt_users",
+        "cnt_queries",
+        "cnt_assistant_queries",
+        "cnt_vault_queries",
+        "cnt_workflow_queries",
+        ratio_half_up("cnt_queries", "cnt_users", 3).alias("avg_queries_per_user"),
+        r["month"].alias("latest_complete_month"),
+        r["cnt_total_queries"].alias("cnt_total_queries_latest"),
+        r["cnt_assistant_queries"].alias("cnt_assistant_queries_latest"),
+        r["cnt_vault_queries"].alias("cnt_vault_queries_latest"),
+        r["cnt_workflow_queries"].alias("cnt_workflow_queries_latest"),
+        r["sum_docs"].alias("cnt_docs_uploaded_latest"),
+        r["n_active_users"].alias("cnt_active_users_latest_month"),
+        r["n_users"].alias("cnt_total_users_latest_month"),
+        ratio_half_up(r["cnt_total_queries"], r["n_active_users"], 3).alias("queries_per_active_user_latest_month"),
+        *[r[c].alias(c) for c in FREQUENCY_COLUMNS],
+        *[r[c].alias(c) for c in VOLUME_COLUMNS],
+    )
+    return firm_profile(stg_firms, as_of).join(combined, "firm_id", "left").select(
+        "firm_id",
+        "firm_size",
+        "arr_in_thousands_usd",
+        "created_date",
+        "tenure_months",
+        *LIFETIME_COLUMNS,
+        "latest_complete_month",
+        *SNAPSHOT_COLUMNS,
+        *FREQUENCY_COLUMNS,
+        *VOLUME_COLUMNS,
     )
 
 
