@@ -93,36 +93,32 @@ def cohort_retention(stg_firms: DataFrame, ue: DataFrame) -> DataFrame:
 def user_cohort_retention(stg_users: DataFrame, ue: DataFrame) -> DataFrame:
     """Retention by user signup cohort (month of the user's earliest creation).
 
-    One row per cohort and observed month not before it. Active users are
-    counted from the panel with a per-user flag, so the join is on user id
-    and the cohort-by-month grid is built from the panel's own months.
+    One row per cohort and observed month not before it. The panel is dense
+    (every user has a row in every observed month), so joining it to each
+    user's cohort on ``user_id`` (both sides already grouped by user) and
+    counting active rows per (cohort, month) yields every cell, zeros
+    included, in one pass over the panel.
     """
     cohort_of = (
         stg_users.where(F.col("user_id").isNotNull() & F.col("created_date").isNotNull())
         .groupBy("user_id")
         .agg(month_start(F.min("created_date")).alias("cohort_month"))
     )
-    sizes = cohort_of.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
-    active = (
-        ue.where(F.col("cnt_total_queries") > 0)
-        .select("user_id", F.col("month").alias("activity_month"))
+    cells = (
+        ue.select("user_id", F.col("month").alias("activity_month"), "cnt_total_queries")
         .join(cohort_of, "user_id")
         .where(F.col("activity_month") >= F.col("cohort_month"))
         .groupBy("cohort_month", "activity_month")
-        .agg(F.count(F.lit(1)).alias("active_users"))
-    )
-    months = ue.select(F.col("month").alias("activity_month")).distinct()
-    month_list = months.select(F.sort_array(F.collect_list("activity_month"))).scalar()
-    grid = sizes.select("cohort_month", "cohort_size", F.explode(month_list).alias("activity_month")).where(
-        F.col("activity_month") >= F.col("cohort_month")
+        .agg(F.count_if(F.col("cnt_total_queries") > 0).alias("active_users"))
     )
-    return grid.join(active, ["cohort_month", "activity_month"], "left").select(
+    sizes = cohort_of.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    return cells.join(sizes, "cohort_month").select(
         "cohort_month",
         "activity_month",
         months_between_boundaries("cohort_month", "activity_month").alias("cohort_age_months"),
         "cohort_size",
-        F.coalesce(F.col("active_users"), F.lit(0).cast("long")).alias("active_users"),
-        ratio_half_up(F.coalesce(F.col("active_users"), F.lit(0)), F.col("cohort_size"), 4).alias("retention_rate"),
+        "active_users",
+        ratio_half_up("active_users", "cohort_size", 4).alias("retention_rate"),
     )
 
 

@@ -114,7 +114,8 @@ def percentile_tier_levels(ue: DataFrame) -> DataFrame:
     """Re-level every user-month at data-driven quartiles instead of the fixed bounds.
 
     The six cut points are one small aggregate, evaluated once as a scalar
-    subquery and used as constants in the per-row expression.
+    subquery: it is projected as a single column first, so Spark keeps one
+    subquery instead of copying it into each comparison.
     """
     active = ue.where(F.col("cnt_total_queries") > 0)
     cuts = active.select(
@@ -123,8 +124,9 @@ def percentile_tier_levels(ue: DataFrame) -> DataFrame:
             F.percentile(F.col("cnt_total_queries").cast("double"), list(QUARTILES)).alias("queries"),
         )
     ).scalar()
-    d, q = cuts.getField("days"), cuts.getField("queries")
-    return ue.select(
+    with_cuts = ue.select("user_id", "month", "cnt_active_days_in_month", "cnt_total_queries", cuts.alias("cuts"))
+    d, q = F.col("cuts.days"), F.col("cuts.queries")
+    return with_cuts.select(
         "user_id",
         "month",
         _level(F.col("cnt_active_days_in_month"), d[0], d[1], d[2]).alias("days_level"),
