@@ -4,8 +4,11 @@ The files are read as a stream with the declared schema; a file set whose
 schema lacks a declared column fails the load before anything is written.
 Rows missing a required value go to a quarantine table with the list of
 failing columns; accepted rows are staged and appended, partitioned by
-month. Both outputs use Spark's file sink, whose commit log together with
-the stream checkpoint makes a restart neither skip nor repeat a row.
+month. One streaming query reads each file once; every micro-batch writes
+both outputs under an ``ingest_batch`` sub-partition with dynamic partition
+overwrite, so when Spark replays a batch after a restart it replaces exactly
+the partitions that batch wrote. With the stream checkpoint this means a
+restart neither skips nor repeats a row.
 """
 
 from __future__ import annotations
@@ -35,7 +38,17 @@ def ingest_query_events(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     raw = conform(reader.parquet(folder), "query_events")
-    checked = quarantine_reasons(raw, EVENT_REQUIRED)
+    run_until_caught_up(raw.writeStream.foreachBatch(lambda batch, batch_id: write_ingest_batch(batch, batch_id, target)), f"{target}/_checkpoint")
+    return read_accepted(spark, target)
+
+
+def write_ingest_batch(batch: DataFrame, batch_id: int, target: str) -> None:
+    """Write one micro-batch of raw events: accepted rows by month, rejected rows to quarantine.
+
+    Writing the same ``batch_id`` again replaces what it wrote before.
+    """
+    checked = quarantine_reasons(batch, EVENT_REQUIRED).withColumn("ingest_batch", F.lit(batch_id))
+    checked.persist()
     accepted = checked.where(F.size("failed_columns") == 0).select(
         "created",
         ids_as_text("firm_id").alias("firm_id"),
@@ -45,17 +58,13 @@ def ingest_query_events(
         "feedback_score",
         "loaded_at",
         month_start("created").alias("month"),
+        "ingest_batch",
     )
     rejected = checked.where(F.size("failed_columns") > 0)
-    run_until_caught_up(
-        accepted.writeStream.format("parquet").option("path", f"{target}/accepted").partitionBy("month").outputMode("append"),
-        f"{target}/_checkpoints/accepted",
-    )
-    run_until_caught_up(
-        rejected.writeStream.format("parquet").option("path", f"{target}/quarantine").outputMode("append"),
-        f"{target}/_checkpoints/quarantine",
-    )
-    return read_accepted(spark, target)
+    outputs = ((accepted, f"{target}/accepted", ("month", "ingest_batch")), (rejected, f"{target}/quarantine", ("ingest_batch",)))
+    for df, path, parts in outputs:
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
+    checked.unpersist()
 
 
 def read_accepted(spark: SparkSession, target: str) -> DataFrame:
@@ -65,4 +74,4 @@ def read_accepted(spark: SparkSession, target: str) -> DataFrame:
 
 def read_quarantine(spark: SparkSession, target: str) -> DataFrame:
     """Rejected raw rows with their failing columns."""
-    return spark.read.parquet(f"{target}/quarantine")
+    return spark.read.parquet(f"{target}/quarantine").drop("ingest_batch")

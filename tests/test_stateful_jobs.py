@@ -136,3 +136,18 @@ def test_build_replaces_half_written_table_and_skips_committed(spark, data_root,
     assert counts == again
     assert before == after
     assert_same_rows(build.run(), con.execute(reference_sql("build_all_marts")))
+
+
+def test_replayed_ingest_batch_replaces_its_own_output(spark, data_root, scratch):
+    from firmpulse.sources.ingest import read_accepted, write_ingest_batch
+
+    loc = os.path.join(data_root, "odd")
+    raw = read_raw(spark, loc, "query_events")
+    target = os.path.join(scratch, "t")
+    first, second = raw.randomSplit([0.5, 0.5], seed=3)
+    write_ingest_batch(first, 0, target)
+    write_ingest_batch(second, 1, target)
+    once = read_accepted(spark, target).count()
+    write_ingest_batch(second, 1, target)
+    assert read_accepted(spark, target).count() == once
+    assert_same_rows(read_accepted(spark, target), duck_for(loc).execute(reference_sql("ingest_query_events")))
