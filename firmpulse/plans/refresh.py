@@ -4,16 +4,19 @@ Events are taken in batches of ``loaded_at``. The maintained state is the
 panel's own building blocks, both mergeable:
 
 * the (user, month) activity state of ``activity_state`` (counts, day mask,
-  first/last date, feedback sum and count, typed counts), and
-* the (user, firm) last-seen times that decide each user's firm.
-
-Each batch aggregates only its own events, merges them into the previous
-state by key (``merge_activity_state`` and ``max``), and writes the result as
-a new numbered version with a commit marker that records the last
-``loaded_at`` taken. A restart reads the latest committed version and goes on
-from its ``loaded_at``; a batch that was cut short left no marker and is
-simply redone. The panel is finished from the latest state, so it equals a
-full rebuild over all events, late arrivals included.
+  first/last date, feedback sum and count, typed counts), kept per month;
+* the (user, firm) last-seen times that decide each user's firm, kept in
+  buckets of ``user_id``.
+
+Each batch aggregates only its own events and rewrites only the parts it
+touches: the months its events fall in (a late event touches its old month)
+and the user buckets it names. Those parts are read back, merged with the
+batch by key (``merge_activity_state`` and ``max``) and written as a new
+numbered version of just those parts; a manifest records which version holds
+each part, and a commit row records the last ``loaded_at`` taken. Readers
+use, per part, the newest version at or below the last commit, so a batch
+cut short is invisible and is simply redone on restart. The panel is
+finished from the current parts and equals a full rebuild over all events.
 """
 
 from __future__ import annotations
@@ -33,61 +36,106 @@ from firmpulse.operators.engagement import (
 )
 from firmpulse.operators.staging import stage_events
 
+# Buckets of user ids for the last-seen state; a batch rewrites the buckets it names.
+USER_BUCKETS = 64
+
+
+def _ntz(value: dt.datetime):
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
 
 class EngagementRefresh:
     """Batch-by-batch maintenance of the engagement state under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = USER_BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.buckets = buckets
 
-    def _version(self, n: int) -> str:
-        return f"{self.root}/v{n:06d}"
+    def _read(self, name: str) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(f"{self.root}/{name}")
+        except AnalysisException:
+            return None
 
     def latest(self) -> tuple[int, dt.datetime | None]:
         """The latest committed version and the last ``loaded_at`` it covers."""
-        try:
-            row = self.spark.read.parquet(f"{self.root}/_commits").agg(F.max_by(F.struct("version", "loaded_through"), "version").alias("c")).first()
-        except AnalysisException:
+        commits = self._read("_commits")
+        if commits is None:
             return 0, None
+        row = commits.agg(F.max_by(F.struct("version", "loaded_through"), "version").alias("c")).first()
         if row is None or row["c"] is None:
             return 0, None
         return int(row["c"]["version"]), row["c"]["loaded_through"]
 
-    def state(self, version: int) -> tuple[DataFrame | None, DataFrame | None]:
-        if version == 0:
-            return None, None
-        base = self._version(version)
-        return self.spark.read.parquet(f"{base}/activity"), self.spark.read.parquet(f"{base}/last_seen")
+    def _parts(self, table: str, version: int) -> dict[str, int]:
+        """For each part of ``table``, the newest version at or below ``version``."""
+        manifest = self._read("_manifest")
+        if manifest is None or version == 0:
+            return {}
+        rows = (
+            manifest.where((F.col("table") == table) & (F.col("version") <= version))
+            .groupBy("part")
+            .agg(F.max("version").alias("version"))
+            .collect()
+        )
+        return {r["part"]: int(r["version"]) for r in rows}
+
+    def _load(self, table: str, parts: dict[str, int]) -> DataFrame | None:
+        if not parts:
+            return None
+        paths = [f"{self.root}/{table}/v{v:06d}/part={p}" for p, v in sorted(parts.items())]
+        return self.spark.read.parquet(*paths)
+
+    def _write(self, table: str, df: DataFrame, part: F.Column, version: int) -> list[str]:
+        """Write ``df`` split by ``part`` as version ``version``; returns the parts written."""
+        keyed = df.withColumn("part", part.cast("string"))
+        names = [r["part"] for r in keyed.select("part").distinct().collect()]
+        if names:
+            keyed.write.mode("overwrite").partitionBy("part").parquet(f"{self.root}/{table}/v{version:06d}")
+        return names
+
+    def _bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64("user_id"), F.lit(self.buckets))
 
     def apply(self, batch_events: DataFrame, loaded_through: dt.datetime) -> int:
-        """Merge one batch of raw events (all with ``loaded_at`` up to ``loaded_through``)."""
+        """Merge one batch of raw events (``loaded_at`` below ``loaded_through``); returns the new version."""
         version, _ = self.latest()
-        activity, last_seen = self.state(version)
-        staged = stage_events(batch_events)
-        new_activity = activity_state(staged)
-        new_seen = user_firm_last_seen(staged)
-        if activity is not None:
-            new_activity = merge_activity_state(activity.unionByName(new_activity))
-            new_seen = last_seen.unionByName(new_seen).groupBy("user_id", "firm_id").agg(F.max("last_at").alias("last_at"))
         nxt = version + 1
-        base = self._version(nxt)
-        new_activity.write.mode("overwrite").parquet(f"{base}/activity")
-        new_seen.write.mode("overwrite").parquet(f"{base}/last_seen")
-        commit = self.spark.range(1).select(
-            F.lit(nxt).alias("version"), F.lit(loaded_through.isoformat(sep=" ")).cast("timestamp_ntz").alias("loaded_through")
-        )
+        staged = stage_events(batch_events)
+        batch_activity = activity_state(staged).withColumn("part", F.col("month").cast("string")).checkpoint()
+        batch_seen = user_firm_last_seen(staged).withColumn("part", self._bucket().cast("string")).checkpoint()
+        touched_months = {r["part"] for r in batch_activity.select("part").distinct().collect()}
+        touched_buckets = {r["part"] for r in batch_seen.select("part").distinct().collect()}
+        activity_parts = {p: v for p, v in self._parts("activity", version).items() if p in touched_months}
+        seen_parts = {p: v for p, v in self._parts("last_seen", version).items() if p in touched_buckets}
+        old_activity = self._load("activity", activity_parts)
+        old_seen = self._load("last_seen", seen_parts)
+        activity = batch_activity.drop("part")
+        seen = batch_seen.drop("part")
+        if old_activity is not None:
+            activity = merge_activity_state(old_activity.unionByName(activity))
+        if old_seen is not None:
+            seen = old_seen.unionByName(seen).groupBy("user_id", "firm_id").agg(F.max("last_at").alias("last_at"))
+        written = [("activity", p) for p in self._write("activity", activity, F.col("month"), nxt)]
+        written += [("last_seen", p) for p in self._write("last_seen", seen, self._bucket(), nxt)]
+        if written:
+            manifest = self.spark.createDataFrame(written, "table string, part string").withColumn("version", F.lit(nxt))
+            manifest.write.mode("append").parquet(f"{self.root}/_manifest")
+        commit = self.spark.range(1).select(F.lit(nxt).alias("version"), _ntz(loaded_through).alias("loaded_through"))
         commit.write.mode("append").parquet(f"{self.root}/_commits")
         return nxt
 
     def panel(self, stg_users: DataFrame) -> DataFrame:
         """The engagement panel from the latest committed state."""
         version, _ = self.latest()
-        activity, last_seen = self.state(version)
+        activity_parts = self._parts("activity", version)
+        activity = self._load("activity", activity_parts)
         if activity is None:
-            raise RuntimeError("no committed batch yet")
-        months = activity.select("month").distinct().select(F.sort_array(F.collect_list("month"))).scalar()
-        return panel_from_state(stg_users, activity, months, firms_from_last_seen(last_seen))
+            raise RuntimeError("no committed batch with events yet")
+        seen = self._load("last_seen", self._parts("last_seen", version))
+        months = F.array(*[F.lit(dt.date.fromisoformat(p)) for p in sorted(activity_parts)])
+        return panel_from_state(stg_users, activity, months, firms_from_last_seen(seen))
 
 
 def batch_bounds(events: DataFrame, after: dt.datetime | None, batch: dt.timedelta) -> list[dt.datetime]:
@@ -97,7 +145,7 @@ def batch_bounds(events: DataFrame, after: dt.datetime | None, batch: dt.timedel
     the same batches. Only the minimum and maximum ``loaded_at`` reach the
     driver.
     """
-    pending = events if after is None else events.where(F.col("loaded_at") >= F.lit(after.isoformat(sep=" ")).cast("timestamp_ntz"))
+    pending = events if after is None else events.where(F.col("loaded_at") >= _ntz(after))
     row = pending.agg(F.min("loaded_at").alias("lo"), F.max("loaded_at").alias("hi")).first()
     if row is None or row["lo"] is None:
         return []
@@ -128,8 +176,8 @@ def refresh_engagement(
         bounds = bounds[:max_batches]
     for upper in bounds:
         lower = job.latest()[1]
-        sel = F.col("loaded_at") < F.lit(upper.isoformat(sep=" ")).cast("timestamp_ntz")
+        sel = F.col("loaded_at") < _ntz(upper)
         if lower is not None:
-            sel = sel & (F.col("loaded_at") >= F.lit(lower.isoformat(sep=" ")).cast("timestamp_ntz"))
+            sel = sel & (F.col("loaded_at") >= _ntz(lower))
         job.apply(events.where(sel), upper)
     return job.panel(stg_users)

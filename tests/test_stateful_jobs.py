@@ -7,6 +7,7 @@ import datetime as dt
 import os
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 import pytest
 
 from firmpulse.jobs import streams
@@ -151,3 +152,34 @@ def test_replayed_ingest_batch_replaces_its_own_output(spark, data_root, scratch
     write_ingest_batch(second, 1, target)
     assert read_accepted(spark, target).count() == once
     assert_same_rows(read_accepted(spark, target), duck_for(loc).execute(reference_sql("ingest_query_events")))
+
+
+def test_late_event_rewrites_only_its_month(spark, data_root, scratch):
+    loc = os.path.join(data_root, "sf0.001")
+    events = read_raw(spark, loc, "query_events")
+    users = stage_users(read_raw(spark, loc, "users"))
+    root = os.path.join(scratch, "refresh")
+    refresh_engagement(spark, events, users, root, batch=dt.timedelta(days=120))
+    job = EngagementRefresh(spark, root)
+    version, through = job.latest()
+    # A made-up late arrival: a query from March 2023 landing after everything else.
+    late = events.where("user_id IS NOT NULL AND created IS NOT NULL").limit(1).select(
+        F.lit(dt.datetime(2023, 3, 15, 10)).cast("timestamp_ntz").alias("created"),
+        "firm_id",
+        "user_id",
+        "event_type",
+        "num_docs",
+        "feedback_score",
+        F.lit(dt.datetime(2030, 1, 1)).cast("timestamp_ntz").alias("loaded_at"),
+    )
+    new_version = job.apply(late, dt.datetime(2030, 1, 2))
+    manifest = spark.read.parquet(os.path.join(root, "_manifest")).where(F.col("version") == new_version)
+    assert {r["part"] for r in manifest.where("table = 'activity'").collect()} == {"2023-03-01"}
+    assert manifest.where("table = 'last_seen'").count() == 1
+    want = duck_for(loc)
+    panel = job.panel(users)
+    before = want.execute(
+        f"SELECT count(*) FROM query_events WHERE user_id = {late.first()['user_id']} AND created >= TIMESTAMP '2023-03-01' AND created < TIMESTAMP '2023-04-01'"
+    ).fetchone()[0]
+    row = panel.where((F.col("user_id") == str(late.first()["user_id"])) & (F.col("month") == dt.date(2023, 3, 1))).first()
+    assert row["cnt_total_queries"] == before + 1
