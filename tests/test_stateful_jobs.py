@@ -183,3 +183,21 @@ def test_late_event_rewrites_only_its_month(spark, data_root, scratch):
     ).fetchone()[0]
     row = panel.where((F.col("user_id") == str(late.first()["user_id"])) & (F.col("month") == dt.date(2023, 3, 1))).first()
     assert row["cnt_total_queries"] == before + 1
+
+
+def test_dedup_and_firm_daily_streams_resume(spark, data_root, scratch):
+    loc = os.path.join(data_root, "odd")
+    feed = os.path.join(scratch, "feed")
+    os.makedirs(feed)
+    pieces = _split_feed(loc, feed, 3)
+    dedup_out, daily_out = os.path.join(scratch, "dedup"), os.path.join(scratch, "daily")
+    pq.write_table(pieces[0][1], pieces[0][0])
+    ev.double_write_removal_stream(ev.event_stream(spark, feed, max_files_per_trigger=1), dedup_out).count()
+    ev.daily_firm_usage_stream(ev.event_stream(spark, feed, max_files_per_trigger=1), daily_out).count()
+    for path, piece in pieces[1:]:
+        pq.write_table(piece, path)
+    con = duck_for(loc)
+    got = ev.double_write_removal_stream(ev.event_stream(spark, feed, max_files_per_trigger=1), dedup_out)
+    assert_same_rows(got, con.execute(reference_sql("streaming_double_write_removal")))
+    got = ev.daily_firm_usage_stream(ev.event_stream(spark, feed, max_files_per_trigger=1), daily_out)
+    assert_same_rows(got, con.execute(reference_sql("streaming_daily_firm_usage")))
