@@ -84,9 +84,18 @@ def table_path(location: str, name: str) -> str:
     return f"{location.rstrip('/')}/{name}.parquet"
 
 
-def read_raw(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """Read one raw table from Parquet and conform it to its declared schema."""
-    return conform(spark.read.parquet(table_path(location, name)), name)
+def read_raw(spark: SparkSession, location: str, name: str, validate: bool = False) -> DataFrame:
+    """Read one raw table from Parquet with its declared schema.
+
+    The declared schema is handed to the reader, so no job runs to infer it;
+    a column of the wrong type fails the scan. With ``validate`` the files'
+    own schema is read first and a missing declared column raises
+    ``MissingColumnError`` instead of reading as NULL.
+    """
+    path = table_path(location, name)
+    if validate:
+        return conform(spark.read.parquet(path), name)
+    return spark.read.schema(RAW_SCHEMAS[name]).parquet(path)
 
 
 def load_sources(spark: SparkSession, location: str, names=("users", "firms", "query_events")) -> dict[str, DataFrame]:

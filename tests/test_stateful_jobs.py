@@ -201,3 +201,12 @@ def test_dedup_and_firm_daily_streams_resume(spark, data_root, scratch):
     assert_same_rows(got, con.execute(reference_sql("streaming_double_write_removal")))
     got = ev.daily_firm_usage_stream(ev.event_stream(spark, feed, max_files_per_trigger=1), daily_out)
     assert_same_rows(got, con.execute(reference_sql("streaming_daily_firm_usage")))
+
+
+def test_validated_read_rejects_missing_column(spark, data_root, scratch):
+    loc = os.path.join(data_root, "sf0.001")
+    table = pq.read_table(os.path.join(loc, "users.parquet")).drop(["title"])
+    pq.write_table(table, os.path.join(scratch, "users.parquet"))
+    with pytest.raises(MissingColumnError):
+        read_raw(spark, scratch, "users", validate=True)
+    assert read_raw(spark, scratch, "users").where("title IS NOT NULL").count() == 0
