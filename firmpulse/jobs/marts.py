@@ -46,6 +46,18 @@ def engagement_panel(spark: SparkSession, location: str, with_roster: bool = Fal
     return eng.user_engagement(_users(spark, location), _events(spark, location), stg_roster=roster)
 
 
+def firm_rollup(spark: SparkSession, location: str) -> DataFrame:
+    """Per (firm, month) usage rolled up from active user-months and member counts.
+
+    Equal to rolling up the dense engagement panel, without building it: the
+    firm-level jobs below start from this.
+    """
+    users, events = _users(spark, location), _events(spark, location)
+    return fm.sparse_firm_month_rollup(
+        eng.activity_state(events), eng.user_firm_membership(users, events), eng.observed_month_list(events)
+    )
+
+
 # -- staging -----------------------------------------------------------------
 
 
@@ -152,52 +164,52 @@ def firm_profile(spark: SparkSession, location: str, as_of: dt.date = REPORT_DAT
 
 def firm_lifetime_usage(spark: SparkSession, location: str) -> DataFrame:
     """Lifetime users and queries per firm."""
-    return fm.firm_lifetime_usage(engagement_panel(spark, location))
+    return fm.lifetime_from_rollup(firm_rollup(spark, location))
 
 
 def latest_complete_month(spark: SparkSession, location: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Per firm, the latest complete panel month."""
-    return fm.latest_month(engagement_panel(spark, location), as_of)
+    return fm.latest_month_from_rollup(firm_rollup(spark, location), as_of)
 
 
 def latest_month_with_partial(spark: SparkSession, location: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Per firm, the latest panel month before ``as_of``, running month admitted."""
-    return fm.latest_month(engagement_panel(spark, location), as_of, include_partial_month=True)
+    return fm.latest_month_from_rollup(firm_rollup(spark, location), as_of, include_partial_month=True)
 
 
 def firm_latest_month_usage(spark: SparkSession, location: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Per firm, totals and active users of the latest complete month."""
-    return fm.firm_latest_month_usage(engagement_panel(spark, location), as_of)
+    return fm.snapshot_from_rollup(firm_rollup(spark, location), as_of).select("firm_id", "latest_complete_month", *fm.SNAPSHOT_COLUMNS)
 
 
 def firm_frequency_distribution(spark: SparkSession, location: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Per firm, users per frequency level in the latest complete month."""
-    return fm.firm_frequency_distribution(engagement_panel(spark, location), as_of)
+    return fm.snapshot_from_rollup(firm_rollup(spark, location), as_of).select("firm_id", "latest_complete_month", *fm.FREQUENCY_COLUMNS)
 
 
 def firm_volume_distribution(spark: SparkSession, location: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Per firm, users per volume level in the latest complete month."""
-    return fm.firm_volume_distribution(engagement_panel(spark, location), as_of)
+    return fm.snapshot_from_rollup(firm_rollup(spark, location), as_of).select("firm_id", "latest_complete_month", *fm.VOLUME_COLUMNS)
 
 
 def firm_usage_summary(spark: SparkSession, location: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """One row per firm: profile, lifetime usage and latest-month snapshot."""
-    return fm.firm_usage_summary(_firms(spark, location), engagement_panel(spark, location), as_of)
+    return fm.summary_from_rollup(_firms(spark, location), firm_rollup(spark, location), as_of)
 
 
 def firm_usage_summary_partial_month(spark: SparkSession, location: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """The firm usage summary with the running month as the snapshot month."""
-    return fm.firm_usage_summary(_firms(spark, location), engagement_panel(spark, location), as_of, include_partial_month=True)
+    return fm.summary_from_rollup(_firms(spark, location), firm_rollup(spark, location), as_of, include_partial_month=True)
 
 
 def firm_month_usage(spark: SparkSession, location: str) -> DataFrame:
     """Firm-by-month usage panel."""
-    return fm.firm_month_usage(engagement_panel(spark, location))
+    return fm.firm_month_usage_from_rollup(firm_rollup(spark, location))
 
 
 def firm_event_type_mix(spark: SparkSession, location: str) -> DataFrame:
     """Lifetime share of each event type per firm."""
-    return fm.firm_event_type_mix(engagement_panel(spark, location))
+    return fm.event_type_mix_from_lifetime(fm.lifetime_from_rollup(firm_rollup(spark, location)))
 
 
 def top_firms_latest_month(spark: SparkSession, location: str, k: int = 10, as_of: dt.date = REPORT_DATE) -> DataFrame:
@@ -220,7 +232,7 @@ def firm_headcount_penetration(spark: SparkSession, location: str, as_of: dt.dat
 
 def firm_monthly_activity(spark: SparkSession, location: str) -> DataFrame:
     """Per firm and month: active flag and query total."""
-    return rt.firm_monthly_activity(engagement_panel(spark, location))
+    return rt.activity_from_rollup(firm_rollup(spark, location))
 
 
 def firm_cohorts(spark: SparkSession, location: str) -> DataFrame:
@@ -230,7 +242,7 @@ def firm_cohorts(spark: SparkSession, location: str) -> DataFrame:
 
 def post_signup_activity(spark: SparkSession, location: str) -> DataFrame:
     """Each dated firm's monthly activity from its cohort month on."""
-    activity = rt.firm_monthly_activity(engagement_panel(spark, location))
+    activity = rt.activity_from_rollup(firm_rollup(spark, location))
     return rt.post_signup_activity(rt.firm_cohorts(_firms(spark, location)), activity)
 
 
@@ -246,7 +258,7 @@ def cohort_active_firms(spark: SparkSession, location: str) -> DataFrame:
 
 def cohort_retention(spark: SparkSession, location: str) -> DataFrame:
     """Firm signup-cohort retention, sorted."""
-    return rt.cohort_retention(_firms(spark, location), engagement_panel(spark, location))
+    return rt.retention_from_activity(_firms(spark, location), rt.activity_from_rollup(firm_rollup(spark, location)))
 
 
 def user_cohort_retention(spark: SparkSession, location: str) -> DataFrame:
@@ -256,12 +268,12 @@ def user_cohort_retention(spark: SparkSession, location: str) -> DataFrame:
 
 def firm_first_last_activity(spark: SparkSession, location: str) -> DataFrame:
     """First and last active month per firm."""
-    return rt.firm_first_last_activity(rt.firm_monthly_activity(engagement_panel(spark, location)))
+    return rt.firm_first_last_activity(rt.activity_from_rollup(firm_rollup(spark, location)))
 
 
 def firm_reactivations(spark: SparkSession, location: str) -> DataFrame:
     """Months in which a firm came back after inactivity."""
-    return rt.firm_reactivations(rt.firm_monthly_activity(engagement_panel(spark, location)))
+    return rt.firm_reactivations(rt.activity_from_rollup(firm_rollup(spark, location)))
 
 
 # -- source checks -----------------------------------------------------------

@@ -17,7 +17,15 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmpulse.functions import DAYS_LEVELS, VOLUME_LEVELS, months_between_boundaries, ratio_half_up
+from firmpulse.functions import (
+    DAYS_BOUNDS,
+    DAYS_LEVELS,
+    VOLUME_BOUNDS,
+    VOLUME_LEVELS,
+    months_between_boundaries,
+    ratio_half_up,
+    tier,
+)
 
 SNAPSHOT_COLUMNS = (
     "cnt_total_queries_latest",
@@ -107,10 +115,69 @@ def firm_month_rollup(ue: DataFrame) -> DataFrame:
     )
 
 
+def sparse_firm_month_rollup(state: DataFrame, members: DataFrame, month_list: Column) -> DataFrame:
+    """The ``firm_month_rollup`` of the dense panel, built without the panel.
+
+    ``state`` is the per (user, month) activity state (only months with a
+    query), ``members`` the (user_id, firm_id) membership of the distinct
+    users, and ``month_list`` the observed months. Active user-months are
+    rolled up per (firm, month) with partial aggregation; idle users are
+    counted from the firm's member count, since every member has a panel row
+    in every observed month. The result has the same rows and values as
+    rolling up the dense panel, but the work grows with active user-months,
+    not with users times months.
+    """
+    q = F.col("n_queries")
+    days = F.bit_count("day_mask")
+    active = state.join(members, "user_id")
+    day_level = tier(days, DAYS_BOUNDS, DAYS_LEVELS)
+    vol_level = tier(q, VOLUME_BOUNDS, VOLUME_LEVELS)
+    sparse = active.groupBy(F.col("firm_id").alias("s_firm"), F.col("month").alias("s_month")).agg(
+        F.count(F.lit(1)).alias("s_active"),
+        F.sum("n_queries").alias("s_q"),
+        F.sum("docs").alias("s_docs"),
+        F.sum("n_type_assistant").alias("s_qa"),
+        F.sum("n_type_vault").alias("s_qv"),
+        F.sum("n_type_workflow").alias("s_qw"),
+        *[F.count_if(day_level == lvl).alias(f"s_{name}") for lvl, name in zip(DAYS_LEVELS[1:], FREQUENCY_COLUMNS[1:])],
+        *[F.count_if(vol_level == lvl).alias(f"s_{name}") for lvl, name in zip(VOLUME_LEVELS[1:], VOLUME_COLUMNS[1:])],
+    )
+    grid = members.groupBy("firm_id").agg(F.count(F.lit(1)).alias("n_users")).select(
+        "firm_id", "n_users", F.explode(month_list).alias("month")
+    )
+    cond = grid["firm_id"].eqNullSafe(sparse["s_firm"]) & (grid["month"] == sparse["s_month"])
+    zero = F.lit(0).cast("long")
+
+    def z(name: str) -> Column:
+        return F.coalesce(F.col(name), zero)
+
+    idle = F.col("n_users") - z("s_active")
+    return grid.join(sparse, cond, "left").select(
+        "firm_id",
+        "month",
+        "n_users",
+        z("s_active").alias("n_active_users"),
+        z("s_q").alias("cnt_total_queries"),
+        z("s_docs").alias("sum_docs"),
+        z("s_qa").alias("cnt_assistant_queries"),
+        z("s_qv").alias("cnt_vault_queries"),
+        z("s_qw").alias("cnt_workflow_queries"),
+        idle.alias(FREQUENCY_COLUMNS[0]),
+        *[z(f"s_{name}").alias(name) for name in FREQUENCY_COLUMNS[1:]],
+        idle.alias(VOLUME_COLUMNS[0]),
+        *[z(f"s_{name}").alias(name) for name in VOLUME_COLUMNS[1:]],
+    )
+
+
 def firm_month_usage(ue: DataFrame) -> DataFrame:
     """Firm-by-month usage panel for dashboards, firms with members only."""
+    return firm_month_usage_from_rollup(firm_month_rollup(ue))
+
+
+def firm_month_usage_from_rollup(rollup: DataFrame) -> DataFrame:
+    """``firm_month_usage`` from a (firm, month) rollup."""
     return (
-        firm_month_rollup(ue)
+        rollup
         .where(F.col("firm_id").isNotNull())
         .select(
             "firm_id",
@@ -126,6 +193,34 @@ def firm_month_usage(ue: DataFrame) -> DataFrame:
     )
 
 
+def lifetime_from_rollup(rollup: DataFrame) -> DataFrame:
+    """``firm_lifetime_usage`` from a (firm, month) rollup of the dense panel.
+
+    Every member of a firm has a row in every observed month, so the firm's
+    distinct users are its users in any one month.
+    """
+    return (
+        rollup.groupBy("firm_id")
+        .agg(
+            F.max("n_users").alias("cnt_users"),
+            F.sum("cnt_total_queries").alias("cnt_queries"),
+            F.sum("cnt_assistant_queries").alias("cnt_assistant_queries"),
+            F.sum("cnt_vault_queries").alias("cnt_vault_queries"),
+            F.sum("cnt_workflow_queries").alias("cnt_workflow_queries"),
+        )
+        .withColumn("avg_queries_per_user", ratio_half_up("cnt_queries", "cnt_users", 3))
+    )
+
+
+def latest_month_from_rollup(rollup: DataFrame, as_of: dt.date | str, include_partial_month: bool = False) -> DataFrame:
+    """``latest_month`` from a (firm, month) rollup."""
+    return (
+        rollup.where(F.col("month") < snapshot_cutoff(as_of, include_partial_month))
+        .groupBy("firm_id")
+        .agg(F.max("month").alias("latest_complete_month"))
+    )
+
+
 def latest_month(ue: DataFrame, as_of: dt.date | str, include_partial_month: bool = False) -> DataFrame:
     """Per firm (NULL included), the greatest panel month before the cut-off."""
     return (
@@ -135,9 +230,9 @@ def latest_month(ue: DataFrame, as_of: dt.date | str, include_partial_month: boo
     )
 
 
-def _latest_rollup(ue: DataFrame, as_of: dt.date | str, include_partial_month: bool) -> DataFrame:
+def _latest_rollup(rollup: DataFrame, as_of: dt.date | str, include_partial_month: bool) -> DataFrame:
     """The rollup row of each non-NULL firm's latest qualifying month."""
-    rollup = firm_month_rollup(ue.where(F.col("month") < snapshot_cutoff(as_of, include_partial_month)))
+    rollup = rollup.where(F.col("month") < snapshot_cutoff(as_of, include_partial_month))
     fields = [c for c in rollup.columns if c != "firm_id"]
     return (
         rollup.where(F.col("firm_id").isNotNull())
@@ -150,7 +245,12 @@ def _latest_rollup(ue: DataFrame, as_of: dt.date | str, include_partial_month: b
 
 def firm_latest_snapshot(ue: DataFrame, as_of: dt.date | str, include_partial_month: bool = False) -> DataFrame:
     """All snapshot and tier columns of each firm's latest month (no NULL firm)."""
-    r = _latest_rollup(ue, as_of, include_partial_month)
+    return snapshot_from_rollup(firm_month_rollup(ue), as_of, include_partial_month)
+
+
+def snapshot_from_rollup(rollup: DataFrame, as_of: dt.date | str, include_partial_month: bool = False) -> DataFrame:
+    """``firm_latest_snapshot`` from a (firm, month) rollup."""
+    r = _latest_rollup(rollup, as_of, include_partial_month)
     return r.select(
         "firm_id",
         "latest_complete_month",
@@ -199,8 +299,18 @@ def firm_usage_summary(
     member of a firm has a row in every observed month), so the firm's
     distinct users are its users in any one month.
     """
+    return summary_from_rollup(stg_firms, firm_month_rollup(ue), as_of, include_partial_month)
+
+
+def summary_from_rollup(
+    stg_firms: DataFrame,
+    rollup: DataFrame,
+    as_of: dt.date | str,
+    include_partial_month: bool = False,
+) -> DataFrame:
+    """``firm_usage_summary`` from a (firm, month) rollup of the dense panel."""
     cutoff = snapshot_cutoff(as_of, include_partial_month)
-    rollup = firm_month_rollup(ue).where(F.col("firm_id").isNotNull())
+    rollup = rollup.where(F.col("firm_id").isNotNull())
     snap_fields = [c for c in rollup.columns if c != "firm_id"]
     per_firm = rollup.groupBy("firm_id").agg(
         F.max("n_users").alias("cnt_users"),
@@ -247,7 +357,12 @@ def firm_usage_summary(
 
 def firm_event_type_mix(ue: DataFrame) -> DataFrame:
     """Each firm's lifetime share of assistant, vault, workflow and other queries."""
-    life = firm_lifetime_usage(ue).where(F.col("firm_id").isNotNull())
+    return event_type_mix_from_lifetime(firm_lifetime_usage(ue))
+
+
+def event_type_mix_from_lifetime(lifetime: DataFrame) -> DataFrame:
+    """``firm_event_type_mix`` from lifetime usage per firm."""
+    life = lifetime.where(F.col("firm_id").isNotNull())
     q = F.col("cnt_queries")
 
     def share(c: Column) -> Column:

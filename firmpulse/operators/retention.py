@@ -22,7 +22,12 @@ def firm_monthly_activity(ue: DataFrame) -> DataFrame:
     ``active_firms_in_month`` is 1 when a non-NULL firm has a user with a
     query that month, else 0.
     """
-    return firm_month_rollup(ue).select(
+    return activity_from_rollup(firm_month_rollup(ue))
+
+
+def activity_from_rollup(rollup: DataFrame) -> DataFrame:
+    """``firm_monthly_activity`` from a (firm, month) rollup."""
+    return rollup.select(
         "firm_id",
         F.col("month").alias("activity_month"),
         F.when(F.col("firm_id").isNotNull() & (F.col("n_active_users") > 0), F.lit(1)).otherwise(F.lit(0)).cast("long").alias("active_firms_in_month"),
@@ -72,8 +77,12 @@ def cohort_retention(stg_firms: DataFrame, ue: DataFrame) -> DataFrame:
     Sorted by cohort month, then activity month. The month-0 rate is what
     the data says, not forced to 1.
     """
+    return retention_from_activity(stg_firms, firm_monthly_activity(ue))
+
+
+def retention_from_activity(stg_firms: DataFrame, activity: DataFrame) -> DataFrame:
+    """``cohort_retention`` from firm monthly activity."""
     cohorts = firm_cohorts(stg_firms).where(F.col("firm_id").isNotNull())
-    activity = firm_monthly_activity(ue)
     active = cohort_active_firms(post_signup_activity(cohorts, activity))
     sizes = cohort_sizes(cohorts)
     return (

@@ -64,3 +64,13 @@ def test_result_does_not_depend_on_partitioning(tables):
     a = eng.user_engagement(users, events)
     b = eng.user_engagement(users.repartition(3), events.repartition(11).orderBy(F.rand(5)))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_sparse_rollup_equals_dense_panel_rollup(tables):
+    users, events, _ = tables
+    dense = fm.firm_month_rollup(eng.user_engagement(users, events))
+    sparse = fm.sparse_firm_month_rollup(
+        eng.activity_state(events), eng.user_firm_membership(users, events), eng.observed_month_list(events)
+    ).select(*dense.columns)
+    assert sparse.count() == dense.count()
+    assert dense.exceptAll(sparse).count() == 0 and sparse.exceptAll(dense).count() == 0
