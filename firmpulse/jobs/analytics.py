@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmpulse.jobs.marts import REPORT_DATE, _events, _firms, _roster, _users, engagement_panel
+from firmpulse.jobs.marts import REPORT_DATE, _events, _firms, _roster, _users, active_panel, engagement_panel
 from firmpulse.operators import activity as act
 from firmpulse.operators import diagnostics as dg
 from firmpulse.operators import revenue as rv
@@ -68,12 +68,12 @@ def tier_transition_matrix(spark: SparkSession, location: str) -> DataFrame:
 
 def percentile_tier_bounds(spark: SparkSession, location: str) -> DataFrame:
     """Exact quartiles of active days and queries over active user-months."""
-    return sg.percentile_tier_bounds(engagement_panel(spark, location))
+    return sg.percentile_tier_bounds(active_panel(spark, location))
 
 
 def approx_percentile_tier_bounds(spark: SparkSession, location: str) -> DataFrame:
     """Approximate quartiles of active days and queries."""
-    return sg.approx_percentile_tier_bounds(engagement_panel(spark, location))
+    return sg.approx_percentile_tier_bounds(active_panel(spark, location))
 
 
 def percentile_tier_levels(spark: SparkSession, location: str) -> DataFrame:
@@ -83,12 +83,12 @@ def percentile_tier_levels(spark: SparkSession, location: str) -> DataFrame:
 
 def tier_bounds_by_title(spark: SparkSession, location: str) -> DataFrame:
     """Quartiles per job title."""
-    return sg.tier_bounds_by_title(engagement_panel(spark, location), _users(spark, location))
+    return sg.tier_bounds_by_title(active_panel(spark, location), _users(spark, location))
 
 
 def tier_bounds_by_firm_size(spark: SparkSession, location: str) -> DataFrame:
     """Quartiles per firm headcount segment."""
-    return sg.tier_bounds_by_firm_size(engagement_panel(spark, location), _firms(spark, location))
+    return sg.tier_bounds_by_firm_size(active_panel(spark, location), _firms(spark, location))
 
 
 def engagement_by_title(spark: SparkSession, location: str) -> DataFrame:

@@ -139,14 +139,20 @@ def query_volume_tiers(spark: SparkSession, location: str) -> DataFrame:
     return eng.query_volume_tiers(engagement_panel(spark, location))
 
 
+def active_panel(spark: SparkSession, location: str) -> DataFrame:
+    """The engagement panel's rows with at least one query, without the idle grid."""
+    return eng.active_user_months(_users(spark, location), _events(spark, location))
+
+
 def power_users(spark: SparkSession, location: str, min_days: int = 13, min_queries: int = 40) -> DataFrame:
     """User-months in the top level of both scales."""
-    return eng.power_users(engagement_panel(spark, location), min_days, min_queries)
+    source = active_panel(spark, location) if max(min_days, min_queries) > 0 else engagement_panel(spark, location)
+    return eng.power_users(source, min_days, min_queries)
 
 
 def power_users_top_two_tiers(spark: SparkSession, location: str) -> DataFrame:
     """Power users read as the top two levels of both scales."""
-    return eng.power_users(engagement_panel(spark, location), 9, 25)
+    return power_users(spark, location, 9, 25)
 
 
 def core_event_engagement(spark: SparkSession, location: str) -> DataFrame:

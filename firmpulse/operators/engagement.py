@@ -356,6 +356,31 @@ def user_engagement(
     )
 
 
+def active_user_months(
+    stg_users: DataFrame,
+    stg_events: DataFrame,
+    stg_roster: DataFrame | None = None,
+    event_types: Sequence[str] = EVENT_TYPES,
+    days_bounds: Sequence[int] = DAYS_BOUNDS,
+    volume_bounds: Sequence[int] = VOLUME_BOUNDS,
+) -> DataFrame:
+    """The rows of the engagement panel with at least one query, built without the idle rows.
+
+    Same fifteen columns and values as ``user_engagement`` filtered to
+    ``cnt_total_queries > 0``, but the cost follows active user-months: the
+    (user, month) state is joined to the distinct users and their firm, and no
+    users-by-months grid is generated. Analyses over active user-months
+    (power users, data-driven tier bounds) start from this.
+    """
+    state = activity_state(stg_events, event_types)
+    user_firms = roster_firms(stg_roster) if stg_roster is not None else event_firms(stg_events)
+    members = distinct_users(stg_users).join(user_firms, "user_id", "left")
+    base = state.join(members, "user_id").select(
+        "user_id", "firm_id", "month", *_metrics(F.col, event_types, zero_fill=True)
+    )
+    return finish_panel(base, event_types, days_bounds, volume_bounds)
+
+
 def queries_per_active_day(ue: DataFrame) -> DataFrame:
     """Daily query intensity per user-month of the panel."""
     return ue.select("user_id", "month", "cnt_total_queries", "cnt_active_days_in_month", "queries_per_active_day")

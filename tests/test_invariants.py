@@ -74,3 +74,11 @@ def test_sparse_rollup_equals_dense_panel_rollup(tables):
     ).select(*dense.columns)
     assert sparse.count() == dense.count()
     assert dense.exceptAll(sparse).count() == 0 and sparse.exceptAll(dense).count() == 0
+
+
+def test_active_rows_equal_dense_panel_filtered(tables):
+    users, events, _ = tables
+    dense = eng.user_engagement(users, events).where("cnt_total_queries > 0")
+    active = eng.active_user_months(users, events)
+    assert active.columns == dense.columns
+    assert dense.exceptAll(active).count() == 0 and active.exceptAll(dense).count() == 0
