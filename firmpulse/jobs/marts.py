@@ -269,7 +269,8 @@ def cohort_retention(spark: SparkSession, location: str) -> DataFrame:
 
 def user_cohort_retention(spark: SparkSession, location: str) -> DataFrame:
     """User signup-cohort retention."""
-    return rt.user_cohort_retention(_users(spark, location), engagement_panel(spark, location))
+    events = _events(spark, location)
+    return rt.user_cohort_retention_from_state(_users(spark, location), eng.activity_state(events), eng.observed_month_list(events))
 
 
 def firm_first_last_activity(spark: SparkSession, location: str) -> DataFrame:

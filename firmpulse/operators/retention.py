@@ -9,7 +9,7 @@ firms. Cohort sizes are one row per month and small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmpulse.functions import month_start, months_between_boundaries, ratio_half_up
@@ -131,6 +131,41 @@ def user_cohort_retention(stg_users: DataFrame, ue: DataFrame) -> DataFrame:
     )
 
 
+def user_cohort_retention_from_state(stg_users: DataFrame, state: DataFrame, month_list: Column) -> DataFrame:
+    """``user_cohort_retention`` from the active (user, month) state, without the dense panel.
+
+    A user is active in a month exactly when the state has a row for it.
+    The cohort-by-month grid comes from the cohort sizes and the observed
+    months (both calendar-bounded), and active users per cell from the state
+    joined to each user's cohort on ``user_id``.
+    """
+    cohort_of = (
+        stg_users.where(F.col("user_id").isNotNull() & F.col("created_date").isNotNull())
+        .groupBy("user_id")
+        .agg(month_start(F.min("created_date")).alias("cohort_month"))
+    )
+    sizes = cohort_of.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    grid = sizes.select("cohort_month", "cohort_size", month_list.alias("months")).select(
+        "cohort_month", "cohort_size", F.explode(F.filter("months", lambda m: m >= F.col("cohort_month"))).alias("activity_month")
+    )
+    active = (
+        state.select("user_id", F.col("month").alias("activity_month"))
+        .join(cohort_of, "user_id")
+        .where(F.col("activity_month") >= F.col("cohort_month"))
+        .groupBy("cohort_month", "activity_month")
+        .agg(F.count(F.lit(1)).alias("active_users"))
+    )
+    counted = F.coalesce(F.col("active_users"), F.lit(0).cast("long"))
+    return grid.join(active, ["cohort_month", "activity_month"], "left").select(
+        "cohort_month",
+        "activity_month",
+        months_between_boundaries("cohort_month", "activity_month").alias("cohort_age_months"),
+        "cohort_size",
+        counted.alias("active_users"),
+        ratio_half_up(counted, F.col("cohort_size"), 4).alias("retention_rate"),
+    )
+
+
 def firm_first_last_activity(activity: DataFrame) -> DataFrame:
     """First and last active month per firm, and its number of active months."""
     return (
