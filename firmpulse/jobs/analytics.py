@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firmpulse.jobs.marts import REPORT_DATE, _events, _firms, _roster, _users, active_panel, engagement_panel
 from firmpulse.operators import activity as act
+from firmpulse.operators import engagement as eng
 from firmpulse.operators import diagnostics as dg
 from firmpulse.operators import revenue as rv
 from firmpulse.operators import seats as st
@@ -93,7 +94,10 @@ def tier_bounds_by_firm_size(spark: SparkSession, location: str) -> DataFrame:
 
 def engagement_by_title(spark: SparkSession, location: str) -> DataFrame:
     """Monthly engagement and power users per job title."""
-    return sg.engagement_by_title(engagement_panel(spark, location), _users(spark, location))
+    users, events = _users(spark, location), _events(spark, location)
+    return sg.group_engagement_from_active(
+        eng.active_user_months(users, events), sg.user_titles(users), "title", eng.observed_month_list(events)
+    )
 
 
 # -- diagnostics -------------------------------------------------------------
@@ -153,7 +157,10 @@ def seat_utilization(spark: SparkSession, location: str) -> DataFrame:
 
 def engagement_by_seat_role(spark: SparkSession, location: str) -> DataFrame:
     """Monthly engagement per seat role."""
-    return st.engagement_by_seat_role(engagement_panel(spark, location, with_roster=True), _roster(spark, location))
+    users, events = _users(spark, location), _events(spark, location)
+    return st.engagement_by_seat_role_from_active(
+        eng.active_user_months(users, events), users, _roster(spark, location), eng.observed_month_list(events)
+    )
 
 
 def approx_distinct_users_by_firm_month(spark: SparkSession, location: str) -> DataFrame:

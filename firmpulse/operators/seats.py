@@ -8,11 +8,12 @@ comes from the (user, month) keys of the event aggregate, a user-sized table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmpulse.functions import month_start, ratio_half_up
-from firmpulse.operators.engagement import latest_firm_struct, observed_month_list
+from firmpulse.operators.engagement import distinct_users, latest_firm_struct, observed_month_list
+from firmpulse.operators.segments import group_engagement_from_active
 
 
 def seat_utilization(stg_roster: DataFrame, stg_events: DataFrame) -> DataFrame:
@@ -80,3 +81,23 @@ def engagement_by_seat_role(ue_with_roster: DataFrame, stg_roster: DataFrame) ->
         )
         .withColumn("avg_queries_per_active_user", ratio_half_up("cnt_total_queries", "n_active_users", 3))
     )
+
+
+def engagement_by_seat_role_from_active(
+    active: DataFrame, stg_users: DataFrame, stg_roster: DataFrame, month_list: Column
+) -> DataFrame:
+    """``engagement_by_seat_role`` from the panel's active rows, without the idle grid.
+
+    Activity does not depend on the firm a user is credited to, so the active
+    rows of either membership serve; users are the distinct known users with
+    a seat.
+    """
+    roles = distinct_users(stg_users).join(seat_roles(stg_roster), "user_id")
+    return group_engagement_from_active(active, roles, "seat_role", month_list).select(
+        "seat_role",
+        "month",
+        "n_users",
+        "n_active_users",
+        "cnt_total_queries",
+        ratio_half_up("cnt_total_queries", "n_active_users", 3).alias("avg_queries_per_active_user"),
+    )

@@ -134,6 +134,40 @@ def percentile_tier_levels(ue: DataFrame) -> DataFrame:
     )
 
 
+def group_engagement_from_active(
+    active: DataFrame, groups: DataFrame, key: str, month_list: Column, min_days: int = 13, min_queries: int = 40
+) -> DataFrame:
+    """Per group and observed month: users, active users, queries and power users.
+
+    ``groups`` maps ``user_id`` to a group ``key`` (a user may sit in several
+    groups); ``active`` holds the panel's active rows. Every group member has
+    a panel row in every observed month, so ``n_users`` is the group's
+    member count, spread over the month list; the other counts come from the
+    active rows alone, so no users-by-months grid is built.
+    """
+    power = (F.col("cnt_active_days_in_month") >= min_days) & (F.col("cnt_total_queries") >= min_queries)
+    stats = (
+        active.join(groups, "user_id")
+        .groupBy(F.col(key).alias("__key"), F.col("month").alias("__month"))
+        .agg(
+            F.count(F.lit(1)).alias("n_active_users"),
+            F.sum("cnt_total_queries").alias("cnt_total_queries"),
+            F.count_if(power).alias("n_power_users"),
+        )
+    )
+    grid = groups.groupBy(key).agg(F.count(F.lit(1)).alias("n_users")).select(key, "n_users", F.explode(month_list).alias("month"))
+    cond = grid[key].eqNullSafe(stats["__key"]) & (grid["month"] == stats["__month"])
+    zero = F.lit(0).cast("long")
+    return grid.join(stats, cond, "left").select(
+        key,
+        "month",
+        "n_users",
+        F.coalesce("n_active_users", zero).alias("n_active_users"),
+        F.coalesce("cnt_total_queries", zero).alias("cnt_total_queries"),
+        F.coalesce("n_power_users", zero).alias("n_power_users"),
+    )
+
+
 def engagement_by_title(ue: DataFrame, stg_users: DataFrame, min_days: int = 13, min_queries: int = 40) -> DataFrame:
     """Per title and month: users, active users, queries and power users."""
     power = (F.col("cnt_active_days_in_month") >= min_days) & (F.col("cnt_total_queries") >= min_queries)
