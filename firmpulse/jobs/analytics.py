@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from firmpulse.jobs.marts import REPORT_DATE, _events, _firms, _roster, _users, active_panel, engagement_panel
 from firmpulse.operators import activity as act
@@ -64,7 +65,9 @@ def restated_months(spark: SparkSession, location: str, cut: dt.datetime = RESTA
 
 def tier_transition_matrix(spark: SparkSession, location: str) -> DataFrame:
     """Frequency-level moves between consecutive observed months."""
-    return sg.tier_transition_matrix(engagement_panel(spark, location))
+    users, events = _users(spark, location), _events(spark, location)
+    n_users = eng.distinct_users(users).agg(F.count(F.lit(1))).scalar()
+    return sg.tier_transition_matrix_from_active(eng.active_user_months(users, events), n_users, eng.observed_month_list(events))
 
 
 def percentile_tier_bounds(spark: SparkSession, location: str) -> DataFrame:

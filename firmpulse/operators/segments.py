@@ -35,6 +35,46 @@ def tier_transition_matrix(ue: DataFrame) -> DataFrame:
     )
 
 
+def tier_transition_matrix_from_active(active: DataFrame, n_users: Column, month_list: Column) -> DataFrame:
+    """``tier_transition_matrix`` from the panel's active rows, the user count and the months.
+
+    Each active month of a user gives the move into the next observed month
+    (to that month's level, or ``inactive`` when it has no row) and, when the
+    previous observed month was idle, the move out of ``inactive``. Every
+    other consecutive pair is inactive to inactive: users times (months - 1)
+    minus the moves counted. Only active rows are read and windowed per user.
+    """
+    n_months = F.size(month_list)
+    w = Window.partitionBy("user_id").orderBy("pos")
+    rows = active.select(
+        "user_id",
+        F.array_position(month_list, F.col("month")).alias("pos"),
+        F.col("monthly_usage_days_level").alias("level"),
+    )
+    linked = rows.select(
+        "pos",
+        "level",
+        n_months.alias("n_months"),
+        F.lag("pos").over(w).alias("prev_pos"),
+        F.lead("pos").over(w).alias("next_pos"),
+        F.lead("level").over(w).alias("next_level"),
+    )
+    out_of = linked.where(F.col("pos") < F.col("n_months")).select(
+        F.col("level").alias("from_level"),
+        F.when(F.col("next_pos") == F.col("pos") + 1, F.col("next_level")).otherwise(F.lit("inactive")).alias("to_level"),
+    )
+    into = linked.where((F.col("pos") > 1) & (F.col("prev_pos").isNull() | (F.col("prev_pos") < F.col("pos") - 1))).select(
+        F.lit("inactive").alias("from_level"), F.col("level").alias("to_level")
+    )
+    counted = out_of.unionByName(into).groupBy("from_level", "to_level").agg(F.count(F.lit(1)).alias("n_transitions"))
+    idle = counted.agg(F.coalesce(F.sum("n_transitions"), F.lit(0)).alias("moves")).select(
+        F.lit("inactive").alias("from_level"),
+        F.lit("inactive").alias("to_level"),
+        (n_users * F.greatest(n_months - 1, F.lit(0)) - F.col("moves")).cast("long").alias("n_transitions"),
+    )
+    return counted.unionByName(idle).where(F.col("n_transitions") > 0)
+
+
 def _quartile_rows(df: DataFrame, group_cols: Sequence[str], approx: bool, accuracy: int) -> DataFrame:
     """Per group and metric: ``n_user_months, p25, p50, p75`` over active user-months."""
     active = df.where(F.col("cnt_total_queries") > 0)

@@ -82,3 +82,13 @@ def test_active_rows_equal_dense_panel_filtered(tables):
     active = eng.active_user_months(users, events)
     assert active.columns == dense.columns
     assert dense.exceptAll(active).count() == 0 and active.exceptAll(dense).count() == 0
+
+
+def test_sparse_transitions_equal_dense_window(tables):
+    from firmpulse.operators import segments as sg
+
+    users, events, _ = tables
+    dense = sg.tier_transition_matrix(eng.user_engagement(users, events))
+    n_users = eng.distinct_users(users).agg(F.count(F.lit(1))).scalar()
+    sparse = sg.tier_transition_matrix_from_active(eng.active_user_months(users, events), n_users, eng.observed_month_list(events))
+    assert sorted(map(tuple, dense.collect())) == sorted(map(tuple, sparse.select(*dense.columns).collect()))
