@@ -87,13 +87,13 @@ class EngagementRefresh:
         paths = [f"{self.root}/{table}/v{v:06d}/part={p}" for p, v in sorted(parts.items())]
         return self.spark.read.parquet(*paths)
 
-    def _write(self, table: str, df: DataFrame, part: F.Column, version: int) -> list[str]:
-        """Write ``df`` split by ``part`` as version ``version``; returns the parts written."""
-        keyed = df.withColumn("part", part.cast("string"))
-        names = [r["part"] for r in keyed.select("part").distinct().collect()]
-        if names:
-            keyed.write.mode("overwrite").partitionBy("part").parquet(f"{self.root}/{table}/v{version:06d}")
-        return names
+    def _write(self, table: str, df: DataFrame, part: F.Column, version: int, parts: set[str]) -> list[str]:
+        """Write ``df``, whose rows fall in ``parts``, split by ``part`` as version ``version``."""
+        if parts:
+            df.withColumn("part", part.cast("string")).write.mode("overwrite").partitionBy("part").parquet(
+                f"{self.root}/{table}/v{version:06d}"
+            )
+        return sorted(parts)
 
     def _bucket(self) -> F.Column:
         return F.pmod(F.xxhash64("user_id"), F.lit(self.buckets))
@@ -117,8 +117,8 @@ class EngagementRefresh:
             activity = merge_activity_state(old_activity.unionByName(activity))
         if old_seen is not None:
             seen = old_seen.unionByName(seen).groupBy("user_id", "firm_id").agg(F.max("last_at").alias("last_at"))
-        written = [("activity", p) for p in self._write("activity", activity, F.col("month"), nxt)]
-        written += [("last_seen", p) for p in self._write("last_seen", seen, self._bucket(), nxt)]
+        written = [("activity", p) for p in self._write("activity", activity, F.col("month"), nxt, touched_months)]
+        written += [("last_seen", p) for p in self._write("last_seen", seen, self._bucket(), nxt, touched_buckets)]
         if written:
             manifest = self.spark.createDataFrame(written, "table string, part string").withColumn("version", F.lit(nxt))
             manifest.write.mode("append").parquet(f"{self.root}/_manifest")
