@@ -35,7 +35,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("output", help="Parquet folder to write (replaced)")
     parser.add_argument("--as-of", type=dt.date.fromisoformat, default=None, help="reporting date, YYYY-MM-DD")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"firmpulse-{args.job}").getOrCreate()
+    spark = SparkSession.builder.appName(f"firmpulse-{args.job}").config("spark.ui.enabled", "false").getOrCreate()
     job = jobs[args.job]
     kwargs = {}
     if args.as_of is not None and "as_of" in inspect.signature(job).parameters:
