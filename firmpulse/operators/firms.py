@@ -2,9 +2,12 @@
 the latest-month snapshot with tier counts, and the firm usage summary.
 
 Plan shape. Everything firm-level is first rolled up to the (firm, month)
-grain with partial aggregation (``firm_month_rollup``), which Spark combines
-map-side, so a firm holding a third of all users adds no skew to the shuffle.
-The snapshot then picks each firm's latest month from that small rollup
+grain with partial aggregation, which Spark combines map-side, so a firm
+holding a third of all users adds no skew to the shuffle. The rollup is made
+either from a finished panel (``firm_month_rollup``) or, without building the
+panel, from the active (user, month) state plus each firm's member count
+(``sparse_firm_month_rollup``); the ``*_from_rollup`` functions work on
+either. The snapshot picks each firm's latest month from that small rollup
 instead of joining back to the panel. Tier counts use ``count_if`` on the
 unique (user, month) rows rather than distinct counts, which avoids Spark's
 ``Expand``.
