@@ -46,3 +46,15 @@ def test_firm_churn_scores_in_unit_interval(panel):
     scores = models.firm_churn_prediction(panel, "2024-06-20")
     assert scores.count() == scores.select("firm_id").distinct().count() > 0
     assert scores.where((F.col("churn_probability") < 0) | (F.col("churn_probability") > 1)).count() == 0
+
+
+def test_clustering_assigns_each_point_to_its_nearest_centroid(panel):
+    import numpy as np
+
+    seg = models.usage_tier_clustering(panel, k=4).where("segment > 0").toPandas()
+    x = np.column_stack([np.log1p(seg["cnt_active_days_in_month"]), np.log1p(seg["cnt_total_queries"])])
+    x = (x - x.mean(axis=0)) / x.std(axis=0, ddof=1)
+    labels = seg["segment"].to_numpy()
+    centres = np.stack([x[labels == s].mean(axis=0) for s in range(1, 5)])
+    nearest = np.argmin(((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2), axis=1) + 1
+    assert (nearest == labels).mean() > 0.99
