@@ -43,14 +43,22 @@ def run_until_caught_up(writer, checkpoint: str) -> None:
 
 
 class ChangeLog:
-    """Per-micro-batch snapshots of updated rows, replay-safe.
+    """Per-micro-batch snapshots of updated rows, replay-safe, with compaction.
 
     Batch ``n`` lands in ``<path>/batch=n`` and replaces that folder if Spark
-    replays the batch. ``latest`` keeps, per key, the row of the highest batch.
+    replays the batch. ``latest`` keeps, per key, the row of the highest
+    batch. ``compact`` writes that view as ``<path>_snapshot/upto=n`` and then
+    records ``n`` in ``<path>_snapshot_commits``; from then on ``latest``
+    reads the committed snapshot plus only the batches after it, so reading
+    does not cost the whole update history. A snapshot cut short has no
+    commit row and is ignored.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, compact_every: int = 20):
         self.path = path.rstrip("/")
+        self.snapshots = f"{self.path}_snapshot"
+        self.commits = f"{self.path}_snapshot_commits"
+        self.compact_every = compact_every
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
@@ -63,12 +71,44 @@ class ChangeLog:
         except AnalysisException:
             return None
 
+    def _snapshot_upto(self, spark: SparkSession) -> int:
+        try:
+            row = spark.read.parquet(self.commits).agg(F.max("upto")).first()
+        except AnalysisException:
+            return -1
+        return -1 if row is None or row[0] is None else int(row[0])
+
+    def _rows(self, spark: SparkSession) -> DataFrame | None:
+        """Snapshot rows (as batch ``upto``) plus change rows of later batches."""
+        upto = self._snapshot_upto(spark)
+        log = self.read(spark)
+        if log is not None and upto >= 0:
+            log = log.where(F.col("batch") > upto)
+        if upto < 0:
+            return log
+        base = spark.read.parquet(f"{self.snapshots}/upto={upto}").withColumn("batch", F.lit(upto))
+        return base if log is None else base.unionByName(log)
+
     def latest(self, spark: SparkSession, keys: Sequence[str], empty: DataFrame) -> DataFrame:
+        rows = self._rows(spark)
+        if rows is None:
+            return empty
+        values = [c for c in rows.columns if c not in keys and c != "batch"]
+        return rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("v")).select(*keys, "v.*")
+
+    def compact(self, spark: SparkSession, keys: Sequence[str], empty: DataFrame, force: bool = False) -> bool:
+        """Snapshot the current view when enough batches have accumulated since the last one."""
         log = self.read(spark)
         if log is None:
-            return empty
-        values = [c for c in log.columns if c not in keys and c != "batch"]
-        return log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("v")).select(*keys, "v.*")
+            return False
+        row = log.agg(F.max("batch")).first()
+        last = -1 if row is None or row[0] is None else int(row[0])
+        upto = self._snapshot_upto(spark)
+        if last <= upto or (not force and last - upto < self.compact_every):
+            return False
+        self.latest(spark, keys, empty).write.mode("overwrite").parquet(f"{self.snapshots}/upto={last}")
+        spark.range(1).select(F.lit(last).alias("upto")).write.mode("append").parquet(self.commits)
+        return True
 
 
 def monthly_user_activity_stream(stream: DataFrame, out: str, event_types: Sequence[str] = EVENT_TYPES) -> DataFrame:
@@ -93,6 +133,7 @@ def monthly_user_activity_stream(stream: DataFrame, out: str, event_types: Seque
     run_until_caught_up(agg.writeStream.outputMode("update").foreachBatch(log.write), f"{out}/checkpoint")
     spark = stream.sparkSession
     empty = spark.createDataFrame([], agg.schema)
+    log.compact(spark, ["user_id", "month"], empty)
     cur = log.latest(spark, ["user_id", "month"], empty)
     return cur.select(
         "user_id",
@@ -118,7 +159,9 @@ def daily_firm_usage_stream(stream: DataFrame, out: str) -> DataFrame:
     log = ChangeLog(f"{out}/changes")
     run_until_caught_up(per_user.writeStream.outputMode("update").foreachBatch(log.write), f"{out}/checkpoint")
     spark = stream.sparkSession
-    cur = log.latest(spark, ["firm_id", "activity_date", "user_id"], spark.createDataFrame([], per_user.schema))
+    keys, empty = ["firm_id", "activity_date", "user_id"], spark.createDataFrame([], per_user.schema)
+    log.compact(spark, keys, empty)
+    cur = log.latest(spark, keys, empty)
     return cur.groupBy("firm_id", "activity_date").agg(
         F.sum("n").cast("long").alias("queries"), F.count("user_id").alias("active_users")
     )
@@ -195,7 +238,9 @@ def power_user_alerts_stream(stream: DataFrame, users: DataFrame, out: str, min_
 
     run_until_caught_up(agg.writeStream.outputMode("update").foreachBatch(on_batch), f"{out}/checkpoint")
     spark = stream.sparkSession
-    final = changes.latest(spark, ["user_id", "month"], spark.createDataFrame([], agg.schema))
+    empty = spark.createDataFrame([], agg.schema)
+    changes.compact(spark, ["user_id", "month"], empty)
+    final = changes.latest(spark, ["user_id", "month"], empty)
     try:
         alerted = spark.read.parquet(alerts_path).select("user_id", "month")
     except AnalysisException:

@@ -210,3 +210,20 @@ def test_validated_read_rejects_missing_column(spark, data_root, scratch):
     with pytest.raises(MissingColumnError):
         read_raw(spark, scratch, "users", validate=True)
     assert read_raw(spark, scratch, "users").where("title IS NOT NULL").count() == 0
+
+
+def test_change_log_compaction_keeps_latest_rows(spark, scratch):
+    log = ev.ChangeLog(os.path.join(scratch, "changes"), compact_every=2)
+    schema = "k string, v long"
+    empty = spark.createDataFrame([], schema)
+    # Made-up updates: key a changes in every batch, b only in batch 0, c appears in batch 3.
+    batches = [[("a", 1), ("b", 10)], [("a", 2)], [("a", 3)], [("a", 4), ("c", 7)]]
+    for i, rows in enumerate(batches[:3]):
+        log.write(spark.createDataFrame(rows, schema), i)
+    assert log.compact(spark, ["k"], empty)
+    assert not log.compact(spark, ["k"], empty)
+    # A snapshot folder without a commit row, as a stopped compaction would leave, is ignored.
+    spark.createDataFrame([("a", 999)], schema).write.parquet(os.path.join(scratch, "changes_snapshot", "upto=99"))
+    log.write(spark.createDataFrame(batches[3], schema), 3)
+    got = sorted(map(tuple, log.latest(spark, ["k"], empty).collect()))
+    assert got == [("a", 4), ("b", 10), ("c", 7)]
