@@ -208,9 +208,10 @@ def quality_monitor_stream(stream: DataFrame, users: DataFrame, firms: DataFrame
 def power_user_alerts_stream(stream: DataFrame, users: DataFrame, out: str, min_days: int = 13, min_queries: int = 40) -> DataFrame:
     """Alert each (user, month) once, in the micro-batch where it first reaches both bounds.
 
-    Alerts land in ``<out>/alerts/batch=n``; a batch's new alerts are those
-    not already alerted in an earlier batch, so a replayed batch rewrites
-    the same alerts and a restart repeats none. The result carries the final
+    Alerts land in ``<out>/alerts/batch=n/month=m``; a batch's new alerts are
+    those not already alerted in an earlier batch, looked up only in the
+    months the batch reaches, so a replayed batch rewrites the same alerts and
+    a restart repeats none. The result carries the final
     counts of each alerted pair.
     """
     known = users.where(F.col("id").isNotNull()).select(F.col("id").cast("string").alias("user_id")).distinct()
@@ -228,13 +229,20 @@ def power_user_alerts_stream(stream: DataFrame, users: DataFrame, out: str, min_
         hits = batch.where(
             (F.col("cnt_total_queries") >= min_queries) & (F.bit_count("day_mask") >= min_days)
         ).select("user_id", "month")
+        months = [r["month"] for r in hits.select("month").distinct().collect()]
+        if not months:
+            return
         try:
-            earlier = spark.read.parquet(alerts_path).where(F.col("batch") < batch_id).select("user_id", "month")
+            earlier = (
+                spark.read.parquet(alerts_path)
+                .where((F.col("batch") < batch_id) & F.col("month").isin(months))
+                .select("user_id", "month")
+            )
             hits = hits.join(earlier, ["user_id", "month"], "left_anti")
         except AnalysisException:
             pass
         if not hits.isEmpty():
-            hits.write.mode("overwrite").parquet(f"{alerts_path}/batch={batch_id}")
+            hits.write.mode("overwrite").partitionBy("month").parquet(f"{alerts_path}/batch={batch_id}")
 
     run_until_caught_up(agg.writeStream.outputMode("update").foreachBatch(on_batch), f"{out}/checkpoint")
     spark = stream.sparkSession
