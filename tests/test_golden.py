@@ -192,3 +192,16 @@ def test_scalar_expressions(spark):
         months_between_boundaries(F.lit(D(2024, 6, 1)), F.lit(D(2024, 1, 31))).alias("n"),
     ).first()
     assert (r["a"], r["b"], r["c"], r["m"], r["n"]) == (4.038, None, 0.6667, 1, -5)
+
+
+def test_as_of_before_every_month_and_on_a_first(raw, panel):
+    firms = stage_firms(raw["firms"])
+    early = {r["firm_id"]: r for r in fm.firm_usage_summary(firms, panel, D(2023, 6, 1)).collect()}
+    normal = {r["firm_id"]: r for r in fm.firm_usage_summary(firms, panel, AS_OF).collect()}
+    for f in "123":
+        assert all(early[f][c] is None for c in ("latest_complete_month", *fm.SNAPSHOT_COLUMNS))
+        assert [early[f][c] for c in fm.LIFETIME_COLUMNS] == [normal[f][c] for c in fm.LIFETIME_COLUMNS]
+    first = D(2024, 4, 1)
+    complete = sorted(map(tuple, fm.firm_usage_summary(firms, panel, first).collect()), key=str)
+    partial = sorted(map(tuple, fm.firm_usage_summary(firms, panel, first, include_partial_month=True).collect()), key=str)
+    assert complete == partial
