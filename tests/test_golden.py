@@ -205,3 +205,27 @@ def test_as_of_before_every_month_and_on_a_first(raw, panel):
     complete = sorted(map(tuple, fm.firm_usage_summary(firms, panel, first).collect()), key=str)
     partial = sorted(map(tuple, fm.firm_usage_summary(firms, panel, first, include_partial_month=True).collect()), key=str)
     assert complete == partial
+
+
+def test_roster_gives_firm_without_events_zero_counts(spark, raw):
+    from firmpulse.operators.staging import stage_roster
+
+    # Made-up seats matching the event firms, plus user 15 seated in firm 4.
+    at = T(2024, 1, 1)
+    roster = spark.createDataFrame(
+        [(11, 1, "member", at, None), (12, 1, "Admin ", at, None), (13, 3, "member", at, None), (14, 2, None, at, None), (15, 4, "reader", at, None)],
+        RAW_SCHEMAS["seat_roster"],
+    )
+    panel = eng.user_engagement(stage_users(raw["users"]), stage_events(raw["events"]), stg_roster=stage_roster(roster))
+    rows = {r["firm_id"]: r for r in fm.firm_usage_summary(stage_firms(raw["firms"]), panel, AS_OF).collect()}
+    f4 = rows["4"]
+    assert (f4["cnt_users"], f4["cnt_queries"], f4["avg_queries_per_user"]) == (1, 0, 0.0)
+    assert (f4["cnt_total_users_latest_month"], f4["cnt_active_users_latest_month"], f4["queries_per_active_user_latest_month"]) == (1, 0, None)
+    assert f4["num_inactive_usage_users"] == 1
+
+
+def test_undated_firm_has_no_tenure_and_no_cohort(spark, raw, panel):
+    firms = raw["firms"].unionByName(spark.createDataFrame([(5, None, 7, 8)], RAW_SCHEMAS["firms"]))
+    summary = {r["firm_id"]: r for r in fm.firm_usage_summary(stage_firms(firms), panel, AS_OF).collect()}
+    assert summary["5"]["tenure_months"] is None and summary["5"]["cnt_users"] is None
+    assert rt.firm_cohorts(stage_firms(firms)).where("firm_id = '5'").count() == 0
