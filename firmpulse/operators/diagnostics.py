@@ -3,9 +3,10 @@
 Plan shape. Each diagnostic first reduces the event table with a partial
 aggregate to a user- or firm-sized result (last seen per user and firm,
 events per user, first event per firm) and joins only that result, so the
-firm holding a large share of events never concentrates in one task. Only
-``event_firm_mismatch``, which returns event rows, joins the events
-themselves to the user-sized membership.
+firm holding a large share of events never concentrates in one task.
+``event_firm_mismatch``, which returns event rows, finds the mismatching
+(user, firm) pairs on the reduced table first and joins only those back to
+the events.
 """
 
 from __future__ import annotations
@@ -33,14 +34,22 @@ def user_firm_moves(stg_users: DataFrame, stg_events: DataFrame) -> DataFrame:
 
 
 def event_firm_mismatch(stg_users: DataFrame, stg_events: DataFrame) -> DataFrame:
-    """Events whose own firm differs from the firm their user is credited to."""
+    """Events whose own firm differs from the firm their user is credited to.
+
+    The events are first reduced to their distinct (user, firm) pairs, which
+    are compared with the membership on that small table; only events of a
+    mismatching pair are then joined back, so when few pairs mismatch the
+    pair set is broadcast and the event table is filtered in place.
+    """
     members = user_firm_membership(stg_users, stg_events).where(F.col("firm_id").isNotNull())
     ev = stg_events.where(F.col("created").isNotNull() & F.col("user_id").isNotNull() & F.col("firm_id").isNotNull())
-    return (
-        ev.select("created", "user_id", F.col("firm_id").alias("event_firm_id"), "event_type")
-        .join(members.withColumnRenamed("firm_id", "credited_firm_id"), "user_id")
-        .where(F.col("event_firm_id") != F.col("credited_firm_id"))
-        .select("created", "user_id", "event_firm_id", "credited_firm_id", "event_type")
+    pairs = ev.select("user_id", "firm_id").distinct()
+    mismatched = (
+        pairs.join(members.withColumnRenamed("firm_id", "credited_firm_id"), "user_id")
+        .where(F.col("firm_id") != F.col("credited_firm_id"))
+    )
+    return ev.join(mismatched, ["user_id", "firm_id"]).select(
+        "created", "user_id", F.col("firm_id").alias("event_firm_id"), "credited_firm_id", "event_type"
     )
 
 
