@@ -183,9 +183,10 @@ def usage_tier_clustering(spark: SparkSession, location: str, k: int = 4) -> Dat
 
 def firm_churn_prediction(spark: SparkSession, location: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Chance of each firm having no active user next month."""
-    from firmpulse.operators.models import firm_churn_prediction as predict
+    from firmpulse.jobs.marts import firm_rollup
+    from firmpulse.operators.models import firm_churn_from_rollup
 
-    return predict(engagement_panel(spark, location), as_of)
+    return firm_churn_from_rollup(firm_rollup(spark, location), as_of)
 
 
 def user_churn_prediction(spark: SparkSession, location: str, as_of: dt.date = REPORT_DATE) -> DataFrame:

@@ -54,11 +54,6 @@ def usage_tier_clustering(ue: DataFrame, k: int = 4, seed: int = 7) -> DataFrame
     return scored.unionByName(idle).withColumn("segment", F.col("segment").cast("int"))
 
 
-def _next_observed(df: DataFrame, key: str, value: Column) -> Column:
-    """``value`` in the next observed month of the same key (NULL for the last)."""
-    return F.lead(value).over(Window.partitionBy(key).orderBy("month"))
-
-
 def _fit_and_score(
     rows: DataFrame, key: str, features: list[str], score_month: Column, reg: float
 ) -> DataFrame:
@@ -77,7 +72,12 @@ def _fit_and_score(
 
 def firm_churn_features(ue: DataFrame) -> DataFrame:
     """Per firm and month: recent usage features and whether next month had no active user."""
-    r = firm_month_rollup(ue).where(F.col("firm_id").isNotNull())
+    return firm_churn_features_from_rollup(firm_month_rollup(ue))
+
+
+def firm_churn_features_from_rollup(rollup: DataFrame) -> DataFrame:
+    """``firm_churn_features`` from a (firm, month) rollup."""
+    r = rollup.where(F.col("firm_id").isNotNull())
     w = Window.partitionBy("firm_id").orderBy("month")
     active_next = F.lead("n_active_users").over(w)
     return r.select(
@@ -95,7 +95,12 @@ def firm_churn_features(ue: DataFrame) -> DataFrame:
 
 def firm_churn_prediction(ue: DataFrame, as_of: dt.date | str, reg: float = 0.01) -> DataFrame:
     """Chance that each firm has no active user next month, scored at the latest complete month."""
-    rows = firm_churn_features(ue)
+    return firm_churn_from_rollup(firm_month_rollup(ue), as_of, reg)
+
+
+def firm_churn_from_rollup(rollup: DataFrame, as_of: dt.date | str, reg: float = 0.01) -> DataFrame:
+    """``firm_churn_prediction`` from a (firm, month) rollup."""
+    rows = firm_churn_features_from_rollup(rollup)
     complete = rows.where(F.col("month") < snapshot_cutoff(as_of))
     score_month = complete.select(F.max("month")).scalar()
     features = ["n_users", "n_active_users", "active_share", "log_queries", "prev_active_users", "prev_queries"]
