@@ -61,9 +61,15 @@ class ChangeLog:
         self.compact_every = compact_every
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        batch.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
+        owned = not batch.is_cached
+        if owned:
+            batch.persist()
+        try:
+            if not batch.isEmpty():
+                batch.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
+        finally:
+            if owned:
+                batch.unpersist()
 
     def read(self, spark: SparkSession) -> DataFrame | None:
         try:
@@ -224,7 +230,14 @@ def power_user_alerts_stream(stream: DataFrame, users: DataFrame, out: str, min_
     alerts_path = f"{out}/alerts"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        changes.write(batch, batch_id)
+        batch.persist()
+        try:
+            changes.write(batch, batch_id)
+            record_alerts(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def record_alerts(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         hits = batch.where(
             (F.col("cnt_total_queries") >= min_queries) & (F.bit_count("day_mask") >= min_days)
