@@ -1,12 +1,14 @@
 """Learned views of engagement with Spark ML: usage segments and churn scores.
 
 Plan shape. Features are built with DataFrame expressions and windows over
-each user's (or firm's) months, which the panel already groups by user, then
-fed to Spark ML estimators that train with distributed passes over the
-partitions (k-means|| and L-BFGS tree aggregation). The training set is
-persisted for the iterations and released after fitting; only model
-coefficients and cluster centres, whose size is fixed by the feature count,
-reach the driver.
+each user's (or firm's) months, which the panel already groups by user, and
+written once with a reliable ``checkpoint()`` into the shared checkpoint
+folder, so fitting, scoring and picking the scoring month all read that
+table instead of rebuilding the panel, and a lost executor does not force a
+rebuild. Spark ML estimators then train with distributed passes over the
+partitions (k-means|| and L-BFGS tree aggregation); only model coefficients
+and cluster centres, whose size is fixed by the feature count, reach the
+driver.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmpulse.operators.firms import firm_month_rollup, snapshot_cutoff
+from firmpulse.sources.tables import work_root
 
 
 def usage_tier_clustering(ue: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
@@ -30,7 +33,9 @@ def usage_tier_clustering(ue: DataFrame, k: int = 4, seed: int = 7) -> DataFrame
     Active user-months get segments 1..k, numbered from the lightest to the
     heaviest centre; idle user-months get segment 0.
     """
-    active = ue.where(F.col("cnt_total_queries") > 0).select(
+    work_root(ue.sparkSession)
+    base = ue.select("user_id", "month", "cnt_active_days_in_month", "cnt_total_queries").checkpoint()
+    active = base.where(F.col("cnt_total_queries") > 0).select(
         "user_id",
         "month",
         "cnt_active_days_in_month",
@@ -48,16 +53,17 @@ def usage_tier_clustering(ue: DataFrame, k: int = 4, seed: int = 7) -> DataFrame
     scored = model.transform(scaler.transform(assembled)).select(
         "user_id", "month", "cnt_active_days_in_month", "cnt_total_queries", rank[F.col("cluster")].alias("segment")
     )
-    idle = ue.where(F.col("cnt_total_queries") == 0).select(
+    idle = base.where(F.col("cnt_total_queries") == 0).select(
         "user_id", "month", "cnt_active_days_in_month", "cnt_total_queries", F.lit(0).alias("segment")
     )
     return scored.unionByName(idle).withColumn("segment", F.col("segment").cast("int"))
 
 
 def _fit_and_score(
-    rows: DataFrame, key: str, features: list[str], score_month: Column, reg: float
+    rows: DataFrame, key: str, features: list[str], score_month: Column | dt.date, reg: float
 ) -> DataFrame:
     """Train a logistic regression on labelled months before ``score_month``; score that month."""
+    score_month = F.lit(score_month) if isinstance(score_month, dt.date) else score_month
     assembled = VectorAssembler(inputCols=features, outputCol="raw", handleInvalid="keep").transform(rows)
     labelled = assembled.where(F.col("label").isNotNull() & (F.col("month") < score_month))
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(labelled)
@@ -100,10 +106,12 @@ def firm_churn_prediction(ue: DataFrame, as_of: dt.date | str, reg: float = 0.01
 
 def firm_churn_from_rollup(rollup: DataFrame, as_of: dt.date | str, reg: float = 0.01) -> DataFrame:
     """``firm_churn_prediction`` from a (firm, month) rollup."""
-    rows = firm_churn_features_from_rollup(rollup)
-    complete = rows.where(F.col("month") < snapshot_cutoff(as_of))
-    score_month = complete.select(F.max("month")).scalar()
+    work_root(rollup.sparkSession)
+    complete = firm_churn_features_from_rollup(rollup).where(F.col("month") < snapshot_cutoff(as_of)).checkpoint()
+    score_month = complete.agg(F.max("month")).first()[0]
     features = ["n_users", "n_active_users", "active_share", "log_queries", "prev_active_users", "prev_queries"]
+    if score_month is None:
+        return complete.select("firm_id", "month", F.lit(None).cast("double").alias("churn_probability")).limit(0)
     return _fit_and_score(complete, "firm_id", features, score_month, reg)
 
 
@@ -128,8 +136,10 @@ def user_churn_features(ue: DataFrame) -> DataFrame:
 
 def user_churn_prediction(ue: DataFrame, as_of: dt.date | str, reg: float = 0.01) -> DataFrame:
     """Chance that each user is inactive next month, scored at the latest complete month."""
-    rows = user_churn_features(ue)
-    complete = rows.where(F.col("month") < snapshot_cutoff(as_of))
-    score_month = complete.select(F.max("month")).scalar()
+    work_root(ue.sparkSession)
+    complete = user_churn_features(ue).where(F.col("month") < snapshot_cutoff(as_of)).checkpoint()
+    score_month = complete.agg(F.max("month")).first()[0]
     features = ["log_queries", "active_days", "log_docs", "log_queries_prev1", "log_queries_prev2", "ever_active"]
+    if score_month is None:
+        return complete.select("user_id", "month", F.lit(None).cast("double").alias("churn_probability")).limit(0)
     return _fit_and_score(complete, "user_id", features, score_month, reg)

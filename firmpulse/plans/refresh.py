@@ -35,6 +35,7 @@ from firmpulse.operators.engagement import (
     user_firm_last_seen,
 )
 from firmpulse.operators.staging import stage_events
+from firmpulse.sources.tables import work_root
 
 # Buckets of user ids for the last-seen state; a batch rewrites the buckets it names.
 USER_BUCKETS = 64
@@ -51,6 +52,7 @@ class EngagementRefresh:
         self.spark = spark
         self.root = root.rstrip("/")
         self.buckets = buckets
+        work_root(spark)
 
     def _read(self, name: str) -> DataFrame | None:
         try:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for written tables and stream checkpoints.
+    """The shared folder for written tables, stream checkpoints and ``checkpoint()``.
 
     Reads the session's checkpoint folder. When none is set and Spark runs in
     local mode, a fresh local folder is made and set as the checkpoint folder;
