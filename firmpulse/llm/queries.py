@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmpulse.llm import byte_encoding, near_vectors, packing, quality_model, quality_rules, token_counts, toxicity
+from firmpulse.llm import byte_encoding, near_documents, near_vectors, packing, quality_model, quality_rules, token_counts, toxicity
 from firmpulse.llm.labels import held_out
 from firmpulse.llm.vocabulary import tokenizer_file
 
@@ -65,3 +65,8 @@ def encoded_documents(spark: SparkSession, location: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def near_duplicate_documents(spark: SparkSession, location: str) -> DataFrame:
+    """Near-duplicate group of every document; one of each group is kept."""
+    return near_documents.near_documents(_table(spark, location, "documents"))
