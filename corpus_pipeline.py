@@ -27,26 +27,22 @@ def _labels(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir.rstrip('/')}/labels.parquet")
 
 
-def _keep(docs: DataFrame, verdicts: DataFrame, keep) -> DataFrame:
-    """Rows of ``docs`` whose id has a verdict that satisfies ``keep``; rows without an id stay."""
-    dropped = verdicts.where(~keep).select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(dropped, F.col("doc_id") == F.col("dropped_id"), "left_anti")
-
-
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose worst passage isn't toxic."""
-    model = fit_toxicity(docs, _labels(spark, sf_dir))
-    return _keep(docs, score_toxicity(docs, model), F.col("score") < TOXIC_FROM)
+    scored = score_toxicity(docs, fit_toxicity(docs, _labels(spark, sf_dir)), keep=docs.columns)
+    return scored.where(F.col("score") < TOXIC_FROM).select("document.*")
 
 
 def remove_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality model doesn't reject."""
-    return _keep(docs, score_quality(docs, fit_quality(docs, _labels(spark, sf_dir))), F.col("score") >= GOOD_FROM)
+    scored = score_quality(docs, fit_quality(docs, _labels(spark, sf_dir)), keep=docs.columns)
+    return scored.where(F.col("score") >= GOOD_FROM).select("document.*")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each group of near-duplicates, and every document that has none."""
-    return _keep(docs, near_documents(docs), F.col("kept"))
+    copies = near_documents(docs).where(~F.col("kept")).select(F.col("doc_id").alias("copy_id"))
+    return docs.join(copies, F.col("doc_id") == F.col("copy_id"), "left_anti")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,16 +11,15 @@ turns that into a probability, calibrated by a temperature.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from firmpulse.llm.labels import labelled_sample
+from firmpulse.llm.scoring import score_texts
 from firmpulse.llm.text import Texts, mix, span_hashes, texts_of, words_of
 
 SAMPLE_ROWS = 6000
@@ -197,20 +196,11 @@ def fit_quality(
 
 
 def score_quality(
-    docs: DataFrame, fitted: tuple[np.ndarray, QualityModel], id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame, fitted: tuple[np.ndarray, QualityModel], keep: Sequence[str] = ("doc_id",), text_column: str = "text"
 ) -> DataFrame:
-    """Return ``id_column`` and ``score`` (0 to 1, higher: likelier of good quality) for every row.
+    """Return ``document`` (struct of ``keep``) and ``score`` (0 to 1, higher: likelier of good quality) for every row.
 
-    Whole texts are read. All null and empty texts share one score. Other
-    columns of ``docs`` are not read.
+    Whole texts are read. All null and empty texts share one score.
     """
-    docs = docs.select(id_column, text_column)
-    schema = T.StructType([docs.schema[0], T.StructField("score", T.DoubleType(), False)])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vectors, model = fitted
-        for batch in batches:
-            scores = [model.score(pool(t, vectors)) for t in texts_of(batch.column(1), _RUN_BYTES)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate([np.zeros(0), *scores]))], names=schema.names)
-
-    return docs.mapInArrow(run, schema)
+    vectors, model = fitted
+    return score_texts(docs, lambda texts: model.score(pool(texts, vectors)), keep, text_column, _RUN_BYTES)

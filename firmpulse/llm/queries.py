@@ -29,7 +29,7 @@ def quality_scores(spark: SparkSession, location: str) -> DataFrame:
     """Quality score of every document; ``predicted`` is 1 from 0.3 on."""
     docs = _table(spark, location, "documents")
     scores = quality_model.score_quality(docs, quality_model.fit_quality(docs, _table(spark, location, "labels")))
-    return scores.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+    return scores.select("document.doc_id", "score").select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
 def document_token_counts(spark: SparkSession, location: str) -> DataFrame:
@@ -52,7 +52,7 @@ def toxicity_scores(spark: SparkSession, location: str) -> DataFrame:
     """Toxicity score of every document; ``predicted`` is 1 from 0.5 on."""
     docs = _table(spark, location, "documents")
     scores = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, _table(spark, location, "labels")))
-    return scores.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    return scores.select("document.doc_id", "score").select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
 def encoded_documents(spark: SparkSession, location: str) -> DataFrame:

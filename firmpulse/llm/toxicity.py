@@ -13,15 +13,15 @@ bucket; only that array travels to the tasks.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import types as T
 
 from firmpulse.llm.labels import labelled_sample
+from firmpulse.llm.scoring import score_texts
 from firmpulse.llm.text import Texts, Words, gather, mix, texts_of, words_of
 
 SAMPLE_ROWS = 4000
@@ -153,7 +153,7 @@ def train(texts: pa.Array | pa.ChunkedArray, labels: np.ndarray, dimensions: int
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
             parameter -= RATE * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
-    out = np.zeros(BUCKETS)
+    out = np.zeros(BUCKETS, dtype=np.float32)
     out[slots] = vectors @ (softmax[:, 1] - softmax[:, 0])
     return ToxicityModel(out, float(bias[1] - bias[0]))
 
@@ -163,20 +163,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS, ma
     return train(*labelled_sample(docs, labels, "toxic", rows, max_chars))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Return ``id_column`` and ``score`` (0 to 1, higher: likelier toxic) for every row, over whole texts.
+def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: Sequence[str] = ("doc_id",), text_column: str = "text") -> DataFrame:
+    """Return ``document`` (struct of ``keep``) and ``score`` (0 to 1, higher: likelier toxic) for every row.
 
-    Null and empty texts get the model's bias, which is low. Other columns of
-    ``docs`` are not read.
+    Whole texts are read. Null and empty texts get the model's bias, which is low.
     """
-    docs = docs.select(id_column, text_column)
-    schema = T.StructType([docs.schema[0], T.StructField("score", T.DoubleType(), False)])
-    weight, bias = model.weight.astype(np.float32), model.bias
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = ToxicityModel(weight, bias)
-        for batch in batches:
-            scores = [scorer.score(t) for t in texts_of(batch.column(1), _RUN_BYTES)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate([np.zeros(0), *scores]))], names=schema.names)
-
-    return docs.mapInArrow(run, schema)
+    return score_texts(docs, model.score, keep, text_column, _RUN_BYTES)
