@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmpulse.llm import byte_encoding, near_documents, near_vectors, packing, quality_model, quality_rules, token_counts, toxicity
+from firmpulse.llm import byte_encoding, language_id, near_documents, near_vectors, packing, quality_model, quality_rules, token_counts, toxicity
 from firmpulse.llm.labels import held_out
 from firmpulse.llm.vocabulary import tokenizer_file
 
@@ -70,3 +70,8 @@ def encoded_documents(spark: SparkSession, location: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, location: str) -> DataFrame:
     """Near-duplicate group of every document; one of each group is kept."""
     return near_documents.near_documents(_table(spark, location, "documents"))
+
+
+def page_languages(spark: SparkSession, location: str) -> DataFrame:
+    """Language of every web page, with its probability."""
+    return language_id.identify_languages(_table(spark, location, "pages"), language_id.fit_text_model(_table(spark, location, "documents")))
