@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from firmpulse.llm.components import components
 from firmpulse.llm.storage import use_checkpoints
-from firmpulse.llm.text import Texts, mix, texts_of, window_hashes, words_of
+from firmpulse.llm.text import Texts, gather, mix, texts_of, window_hashes, words_of
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
@@ -164,61 +164,98 @@ def confirm(pairs: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFrame
     return with_texts.mapInArrow(similar, two_ids)
 
 
-def cross_pairs(members: DataFrame, id_type: T.DataType) -> DataFrame:
-    """Likely pairs of members of one bucket that belong to different groups.
-
-    ``members`` has ``key, id, component, sketch, n`` (members of the bucket).
-    Large buckets are compared block by block, so no task holds a whole one.
+class Bucket:
+    """Members of one bucket, or of two of its blocks, with their full shingle sets."""
+
+    def __init__(self, table: pa.Table):
+        self.key = table["key"][0].as_py()
+        self.ids = table["id"].combine_chunks()
+        self.side = table["side"].to_numpy()
+        _, self.group = np.unique(table["component"].to_numpy(zero_copy_only=False), return_inverse=True)
+        self.sketch = _bytes(table["sketch"].combine_chunks())
+        self.bands = table["bands"].combine_chunks().flatten().to_numpy().reshape(len(self.ids), -1)
+        docs, values = [], []
+        for texts in texts_of(table["text"], _RUN_BYTES):
+            doc, value = shingles_of(texts)
+            docs.append(doc + texts.first)
+            values.append(value)
+        doc = np.concatenate(docs)
+        order = np.argsort(doc, kind="stable")
+        distinct, code = np.unique(np.concatenate(values)[order], return_inverse=True)
+        self.code, self.flag = code, np.zeros(len(distinct), dtype=bool)
+        self.n = np.bincount(doc, minlength=len(self.ids))
+        self.start = np.cumsum(self.n) - self.n
+
+    def shared(self, one: int, others: np.ndarray) -> np.ndarray:
+        """Sizes of the sets that ``one`` has in common with each of ``others``."""
+        own = self.code[self.start[one] : self.start[one] + self.n[one]]
+        self.flag[own] = True
+        found = self.flag[gather(self.code, self.start[others], self.n[others])]
+        self.flag[own] = False
+        return np.add.reduceat(found.astype(np.int64), np.cumsum(self.n[others]) - self.n[others])
+
+    def links(self) -> tuple[list[int], list[int]]:
+        """One confirmed link for each two groups that have any here.
+
+        A pair that meets in several buckets is looked at in the first of
+        its common bands only.
+        """
+        one, two = [], []
+        right = np.flatnonzero(self.side != 1)
+        for i in np.flatnonzero(self.side < 2):
+            rest = right[right > i] if self.side[i] == 0 else right
+            rest = rest[self.group[rest] != self.group[i]]
+            rest = rest[(self.sketch[rest] == self.sketch[i]).mean(1) >= LEAST_AGREEMENT]
+            rest = rest[self.bands[i][(self.bands[rest] == self.bands[i]).argmax(1)] == self.key]
+            if not len(rest):
+                continue
+            shared = self.shared(i, rest)
+            for j in rest[100 * shared >= SIMILARITY_PERCENT * (self.n[i] + self.n[rest] - shared)]:
+                if self.group[j] != self.group[i]:
+                    one.append(i)
+                    two.append(j)
+                    self.group[self.group == self.group[j]] = self.group[i]
+        return one, two
+
+
+def cross_links(members: DataFrame, id_type: T.DataType) -> DataFrame:
+    """Confirmed links between members of one bucket that belong to different groups.
+
+    ``members`` has ``key, id, component, sketch, bands, text`` and ``n``, the
+    number of members in the bucket. Large buckets are compared block by
+    block, so no task holds a whole one, and pairs never leave a task.
     """
-    blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     dealt = (
-        members.withColumn("blocks", blocks)
-        .withColumn("own", own)
+        members.withColumn("blocks", F.ceil(F.col("n") / BLOCK_ROWS).cast("int"))
+        .withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
         .select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
         .select(
             F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("task"),
             F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2).alias("side"),
-            "id",
-            "component",
-            "sketch",
+            *("key", "id", "component", "sketch", "bands", "text"),
         )
     )
     two_ids = T.StructType([T.StructField("one", id_type), T.StructField("two", id_type)])
 
-    def compare(table: pa.Table) -> pa.RecordBatch | None:
-        side, group = table["side"].to_numpy(), table["component"].to_numpy()
-        values = _bytes(table["sketch"].combine_chunks())
-        left = np.flatnonzero(side < 2)
-        right = np.flatnonzero(side != 1)
-        one, two = [], []
-        for i in left:
-            rest = right[(right > i) if side[i] == 0 else slice(None)]
-            rest = rest[group[rest] != group[i]]
-            hit = rest[(values[rest] == values[i]).mean(1) >= LEAST_AGREEMENT]
-            one.append(np.full(len(hit), i))
-            two.append(hit)
-        ids = table["id"].combine_chunks()
-        if not one:
-            return None
-        return pa.RecordBatch.from_arrays([ids.take(pa.array(np.concatenate(x).astype(np.int64))) for x in (one, two)], names=["one", "two"])
+    def compare(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        bucket = Bucket(pa.Table.from_batches(held))
+        one, two = bucket.links()
+        return pa.RecordBatch.from_arrays([bucket.ids.take(pa.array(x, pa.int64())) for x in (one, two)], names=["one", "two"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
         for batch in batches:
             task = batch.column(0).to_numpy()
-            cuts = np.flatnonzero(task[1:] != task[:-1]) + 1
-            starts = [0, *cuts.tolist(), len(task)]
-            for a, b in zip(starts[:-1], starts[1:]):
-                if held and held[0].column(0)[0].as_py() != task[a]:
-                    if (out := compare(pa.Table.from_batches(held))) is not None:
-                        yield out
+            edges = [0, *(np.flatnonzero(task[1:] != task[:-1]) + 1).tolist(), len(task)]
+            for start, end in zip(edges[:-1], edges[1:]):
+                if held and held[0].column(0)[0].as_py() != task[start]:
+                    yield compare(held)
                     held = []
-                held.append(batch.slice(a, b - a))
-        if held and (out := compare(pa.Table.from_batches(held))) is not None:
-            yield out
+                held.append(batch.slice(start, end - start))
+        if held:
+            yield compare(held)
 
-    return dealt.repartition("task").sortWithinPartitions("task").mapInArrow(run, two_ids).distinct()
+    return dealt.repartition("task").sortWithinPartitions("task").mapInArrow(run, two_ids)
 
 
 def near_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -250,8 +287,10 @@ def near_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     known = members.where(F.col("n") > 2).join(groups, F.col("id") == F.col("node"), "left")
     known = known.select("key", "id", "n", F.coalesce("component", "id").alias("component"))
     split = known.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    open_members = known.join(split, "key", "left_semi").join(usable.select("id", "sketch"), "id")
-    more = confirm(cross_pairs(open_members, id_type), usable, docs)
+    still_open = known.join(split, "key", "left_semi")
+    wanted = still_open.select(F.col("id").alias("wanted")).distinct()
+    texts = docs.join(wanted, F.col("id") == F.col("wanted"), "left_semi").join(usable.select("id", "sketch", "bands"), "id")
+    more = cross_links(still_open.join(texts, "id"), id_type)
     groups = components(links.unionAll(more))
 
     merged = sets.join(groups, F.col("first_id") == F.col("node"), "left").select(

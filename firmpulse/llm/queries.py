@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmpulse.llm import byte_encoding, language_id, near_documents, near_vectors, packing, quality_model, quality_rules, token_counts, toxicity
+from firmpulse.llm import byte_encoding, language_id, language_model, near_documents, near_vectors, packing, quality_model, quality_rules, token_counts, toxicity
 from firmpulse.llm.labels import held_out
 from firmpulse.llm.vocabulary import tokenizer_file
 
@@ -75,3 +75,9 @@ def near_duplicate_documents(spark: SparkSession, location: str) -> DataFrame:
 def page_languages(spark: SparkSession, location: str) -> DataFrame:
     """Language of every web page, with its probability."""
     return language_id.identify_languages(_table(spark, location, "pages"), language_id.fit_text_model(_table(spark, location, "documents")))
+
+
+def language_model_scores(spark: SparkSession, location: str) -> DataFrame:
+    """Log-probability of every document by word counts alone and by the whole language model."""
+    docs, rank_file = _table(spark, location, "documents"), tokenizer_file("byte_bpe_50k.tiktoken")
+    return language_model.score_documents(docs, language_model.fit_attention(docs, rank_file), rank_file)
