@@ -17,16 +17,18 @@ from firmpulse.plans.build import build_all_marts as _build_all
 from firmpulse.plans.build import publish_engagement
 from firmpulse.plans.refresh import refresh_engagement
 from firmpulse.sources import read_raw, work_root
+from firmpulse.sources.raw import table_path
 from firmpulse.sources.ingest import ingest_query_events as _ingest
 from firmpulse.streaming import events as ev
 
-EVENTS_GLOB = "query_events.parquet"
+# Raised when a job's stored state changes its form, so that a new release never continues an old one's.
+STATE_VERSION = "state-2"
 
 
 def job_dir(spark: SparkSession, job: str, location: str) -> str:
     """Stable folder for ``job`` over ``location`` under the shared work root."""
     tag = hashlib.sha1(location.encode()).hexdigest()[:12]
-    return f"{work_root(spark)}/firmpulse/{job}/{tag}"
+    return f"{work_root(spark)}/firmpulse/{STATE_VERSION}/{job}/{tag}"
 
 
 def published_engagement(spark: SparkSession, location: str) -> DataFrame:
@@ -41,7 +43,7 @@ def build_all_marts(spark: SparkSession, location: str, as_of: dt.date = REPORT_
 
 def ingest_query_events(spark: SparkSession, location: str) -> DataFrame:
     """Ingest landed event files with quarantine; returns accepted rows."""
-    return _ingest(spark, location, job_dir(spark, "ingest", location), file_glob=EVENTS_GLOB)
+    return _ingest(spark, table_path(location, "query_events"), job_dir(spark, "ingest", location))
 
 
 def incremental_engagement_refresh(spark: SparkSession, location: str, batch_days: int = 90) -> DataFrame:
@@ -57,18 +59,18 @@ def incremental_engagement_refresh(spark: SparkSession, location: str, batch_day
 
 def streaming_monthly_user_activity(spark: SparkSession, location: str) -> DataFrame:
     """Per-user monthly activity maintained from the event stream."""
-    return ev.monthly_user_activity_stream(ev.event_stream(spark, location, EVENTS_GLOB), job_dir(spark, "stream_activity", location))
+    return ev.monthly_user_activity_stream(ev.event_stream(spark, table_path(location, "query_events")), job_dir(spark, "stream_activity", location))
 
 
 def streaming_daily_firm_usage(spark: SparkSession, location: str) -> DataFrame:
     """Daily queries and users per firm maintained from the event stream."""
-    return ev.daily_firm_usage_stream(ev.event_stream(spark, location, EVENTS_GLOB), job_dir(spark, "stream_firm_daily", location))
+    return ev.daily_firm_usage_stream(ev.event_stream(spark, table_path(location, "query_events")), job_dir(spark, "stream_firm_daily", location))
 
 
 def streaming_quality_monitor(spark: SparkSession, location: str) -> DataFrame:
     """Running failures of the declared event checks."""
     return ev.quality_monitor_stream(
-        ev.event_stream(spark, location, EVENTS_GLOB),
+        ev.event_stream(spark, table_path(location, "query_events")),
         read_raw(spark, location, "users"),
         read_raw(spark, location, "firms"),
         job_dir(spark, "stream_quality", location),
@@ -78,10 +80,10 @@ def streaming_quality_monitor(spark: SparkSession, location: str) -> DataFrame:
 def streaming_power_user_alerts(spark: SparkSession, location: str) -> DataFrame:
     """One alert per user-month reaching the power-user bounds."""
     return ev.power_user_alerts_stream(
-        ev.event_stream(spark, location, EVENTS_GLOB), read_raw(spark, location, "users"), job_dir(spark, "stream_alerts", location)
+        ev.event_stream(spark, table_path(location, "query_events")), read_raw(spark, location, "users"), job_dir(spark, "stream_alerts", location)
     )
 
 
 def streaming_double_write_removal(spark: SparkSession, location: str) -> DataFrame:
     """Event stream without exact double writes."""
-    return ev.double_write_removal_stream(ev.event_stream(spark, location, EVENTS_GLOB), job_dir(spark, "stream_dedup", location))
+    return ev.double_write_removal_stream(ev.event_stream(spark, table_path(location, "query_events")), job_dir(spark, "stream_dedup", location))

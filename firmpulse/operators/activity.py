@@ -139,13 +139,13 @@ def restated_months(events: DataFrame, cut: dt.datetime) -> DataFrame:
     )
 
 
-def approx_distinct_users_by_firm_month(stg_events: DataFrame, lg_config_k: int = 12) -> DataFrame:
+def approx_distinct_users_by_firm_month(stg_events: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct users per firm named on the event and month.
 
     Uses an HLL sketch (``hll_sketch_agg``): each task keeps one small
     sketch per (firm, month) and only sketches are shuffled, so the cost does
-    not grow with the size of the largest firm. With ``lg_config_k = 12`` the
-    relative standard error is about 1.6%; small groups stay in the sketch's
+    not grow with the size of the largest firm. With ``lg_config_k = 14`` the
+    relative standard error is about 0.8%; small groups stay in the sketch's
     exact list mode.
     """
     return (

@@ -162,7 +162,11 @@ def user_month_spine(stg_users: DataFrame, stg_events: DataFrame, stg_roster: Da
 def events_with_firm(stg_users: DataFrame, stg_events: DataFrame) -> DataFrame:
     """Every event with its month, day and the firm of its user (not the event's firm)."""
     members = user_firm_membership(stg_users, stg_events)
-    return stg_events.drop("firm_id").join(members, "user_id", "left").select(
+    events = stg_events.drop("firm_id")
+    # Events without a user would all meet in one task of the join; they have no firm anyway.
+    named = events.where(F.col("user_id").isNotNull()).join(members, "user_id", "left")
+    nameless = events.where(F.col("user_id").isNull()).withColumn("firm_id", F.lit(None).cast("string"))
+    return named.unionByName(nameless).select(
         "user_id",
         "firm_id",
         month_start("created").alias("month"),

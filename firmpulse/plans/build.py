@@ -24,6 +24,8 @@ from firmpulse.operators.quality import source_quality_report
 from firmpulse.operators.retention import cohort_retention
 from firmpulse.operators.staging import stage_events, stage_firms, stage_users
 from firmpulse.sources import publish, read_raw, work_root
+from firmpulse.sources.raw import table_path
+from firmpulse.sources.tables import by_month, files_of, is_missing
 
 BUILD_ORDER = (
     "stg_users",
@@ -43,7 +45,7 @@ def publish_engagement(spark: SparkSession, ue: DataFrame, path: str) -> DataFra
     The read-back DataFrame has the panel's column order and types; the
     month partitions let later jobs prune to the months they need.
     """
-    publish(ue, path, partition_by=("month",))
+    publish(by_month(ue, "user_id"), path, partition_by=("month",))
     return spark.read.parquet(path).select([F.col(f.name).cast(f.dataType).alias(f.name) for f in ue.schema.fields])
 
 
@@ -55,7 +57,14 @@ class MartBuild:
         self.location = location
         self.root = root.rstrip("/")
         self.as_of = as_of
-        self.key = f"{location}|{as_of.isoformat()}"
+        self.key = f"{location}|{as_of.isoformat()}|{self._input_state()}"
+
+    def _input_state(self) -> str:
+        """A checksum of the source tables' files, so that new or changed data is built anew."""
+        files = [files_of(self.spark, table_path(self.location, t)) for t in ("users", "firms", "query_events")]
+        state = files[0].unionAll(files[1]).unionAll(files[2])
+        row = state.agg(F.count(F.lit(1)), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+        return f"{row[0]}-{row[1]}"
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -67,7 +76,9 @@ class MartBuild:
         """Row count recorded for ``table`` by an earlier run with the same parameters."""
         try:
             row = self.spark.read.parquet(self._marker(table)).first()
-        except AnalysisException:
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
             return None
         if row is None or row["build_key"] != self.key:
             return None
@@ -78,12 +89,16 @@ class MartBuild:
         done = self.committed_rows(table)
         if done is not None:
             return done
+        self._mark(table, 0, "being written")  # the old marker must not vouch for what replaces its table
         n = publish(df, self.path(table), partition_by)
+        self._mark(table, n, self.key)
+        return n
+
+    def _mark(self, table: str, rows: int, key: str) -> None:
         marker = self.spark.range(1).select(
-            F.lit(table).alias("table_name"), F.lit(n).cast("long").alias("row_count"), F.lit(self.key).alias("build_key")
+            F.lit(table).alias("table_name"), F.lit(rows).cast("long").alias("row_count"), F.lit(key).alias("build_key")
         )
         marker.coalesce(1).write.mode("overwrite").parquet(self._marker(table))
-        return n
 
     def read(self, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(table))
@@ -99,7 +114,7 @@ class MartBuild:
         self.write("stg_events", stage_events(raw_events))
         self.write("source_quality_report", source_quality_report(raw_users, raw_firms, raw_events))
         ue = user_engagement(self.read("stg_users"), self.read("stg_events"))
-        self.write("user_engagement", ue, partition_by=("month",))
+        self.write("user_engagement", by_month(ue, "user_id"), partition_by=("month",))
         panel = self.read("user_engagement").select(*PANEL_COLUMNS)
         self.write("firm_usage_summary", firm_usage_summary(self.read("stg_firms"), panel, self.as_of))
         self.write("cohort_retention", cohort_retention(self.read("stg_firms"), panel).coalesce(1))

@@ -15,7 +15,8 @@ batch by key (``merge_activity_state`` and ``max``) and written as a new
 numbered version of just those parts; a manifest records which version holds
 each part, and a commit row records the last ``loaded_at`` taken. Readers
 use, per part, the newest version at or below the last commit, so a batch
-cut short is invisible and is simply redone on restart. The panel is
+cut short is invisible and is simply redone on restart. Rows that land later at
+the last instant taken are still taken, exactly once. The panel is
 finished from the current parts and equals a full rebuild over all events.
 """
 
@@ -35,7 +36,7 @@ from firmpulse.operators.engagement import (
     user_firm_last_seen,
 )
 from firmpulse.operators.staging import stage_events
-from firmpulse.sources.tables import work_root
+from firmpulse.sources.tables import is_missing, work_root
 
 # Buckets of user ids for the last-seen state; a batch rewrites the buckets it names.
 USER_BUCKETS = 64
@@ -57,7 +58,9 @@ class EngagementRefresh:
     def _read(self, name: str) -> DataFrame | None:
         try:
             return self.spark.read.parquet(f"{self.root}/{name}")
-        except AnalysisException:
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
             return None
 
     def latest(self) -> tuple[int, dt.datetime | None]:
@@ -100,9 +103,21 @@ class EngagementRefresh:
     def _bucket(self) -> F.Column:
         return F.pmod(F.xxhash64("user_id"), F.lit(self.buckets))
 
+    def pending(self, events: DataFrame) -> DataFrame:
+        """Events not taken yet: those landed after the last one taken, and at its very instant those that are new.
+
+        The rows taken at that instant are kept, so ones that land there later are told apart, equal rows by their number.
+        """
+        version, last = self.latest()
+        if last is None:
+            return events
+        taken = self.spark.read.parquet(f"{self.root}/_last_instant/v{version:06d}")
+        later = events.where(F.col("loaded_at") > _ntz(last))
+        return later.unionByName(events.where(F.col("loaded_at") == _ntz(last)).exceptAll(taken.select(events.columns)))
+
     def apply(self, batch_events: DataFrame, loaded_through: dt.datetime) -> int:
-        """Merge one batch of raw events (``loaded_at`` below ``loaded_through``); returns the new version."""
-        version, _ = self.latest()
+        """Merge one batch of raw events, the last of which landed at ``loaded_through``; returns the new version."""
+        version, last = self.latest()
         nxt = version + 1
         staged = stage_events(batch_events)
         batch_activity = activity_state(staged).withColumn("part", F.col("month").cast("string")).checkpoint()
@@ -124,6 +139,10 @@ class EngagementRefresh:
         if written:
             manifest = self.spark.createDataFrame(written, "table string, part string").withColumn("version", F.lit(nxt))
             manifest.write.mode("append").parquet(f"{self.root}/_manifest")
+        instant = batch_events.where(F.col("loaded_at") == _ntz(loaded_through))
+        if last == loaded_through:
+            instant = instant.unionByName(self.spark.read.parquet(f"{self.root}/_last_instant/v{version:06d}"))
+        instant.write.mode("overwrite").parquet(f"{self.root}/_last_instant/v{nxt:06d}")
         commit = self.spark.range(1).select(F.lit(nxt).alias("version"), _ntz(loaded_through).alias("loaded_through"))
         commit.write.mode("append").parquet(f"{self.root}/_commits")
         return nxt
@@ -140,14 +159,13 @@ class EngagementRefresh:
         return panel_from_state(stg_users, activity, months, firms_from_last_seen(seen))
 
 
-def batch_bounds(events: DataFrame, after: dt.datetime | None, batch: dt.timedelta) -> list[dt.datetime]:
+def batch_bounds(pending: DataFrame, batch: dt.timedelta) -> list[dt.datetime]:
     """Upper ``loaded_at`` bounds of the batches still to take, on a fixed grid.
 
     Bounds are multiples of ``batch`` from a fixed origin, so a restart cuts
     the same batches. Only the minimum and maximum ``loaded_at`` reach the
     driver.
     """
-    pending = events if after is None else events.where(F.col("loaded_at") >= _ntz(after))
     row = pending.agg(F.min("loaded_at").alias("lo"), F.max("loaded_at").alias("hi")).first()
     if row is None or row["lo"] is None:
         return []
@@ -172,14 +190,12 @@ def refresh_engagement(
     resumes after the last committed batch.
     """
     job = EngagementRefresh(spark, root)
-    _, through = job.latest()
-    bounds = batch_bounds(events, through, batch)
+    bounds = batch_bounds(job.pending(events), batch)
     if max_batches is not None:
         bounds = bounds[:max_batches]
     for upper in bounds:
-        lower = job.latest()[1]
-        sel = F.col("loaded_at") < _ntz(upper)
-        if lower is not None:
-            sel = sel & (F.col("loaded_at") >= _ntz(lower))
-        job.apply(events.where(sel), upper)
+        taken = job.pending(events).where(F.col("loaded_at") < _ntz(upper)).checkpoint()
+        last = taken.agg(F.max("loaded_at")).first()[0]
+        if last is not None:
+            job.apply(taken, last)
     return job.panel(stg_users)

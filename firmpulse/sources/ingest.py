@@ -18,26 +18,23 @@ from pyspark.sql import functions as F
 
 from firmpulse.functions import ids_as_text, month_start
 from firmpulse.operators.quality import EVENT_REQUIRED, quarantine_reasons
-from firmpulse.sources.raw import RAW_SCHEMAS, conform
-from firmpulse.streaming.events import run_until_caught_up
+from firmpulse.sources.raw import conform
+from firmpulse.sources.tables import by_month
+from firmpulse.streaming.events import event_stream, run_until_caught_up
 
 ACCEPTED_COLUMNS = ("created", "firm_id", "user_id", "event_type", "num_docs", "feedback_score", "loaded_at", "month")
 
 
-def check_declared_columns(spark: SparkSession, folder: str, file_glob: str) -> None:
-    """Fail when the landed files lack a declared column (reads file footers only)."""
-    conform(spark.read.option("pathGlobFilter", file_glob).parquet(folder), "query_events")
+def check_declared_columns(spark: SparkSession, path: str) -> None:
+    """Fail when any file at ``path`` lacks a declared column (reads the files' footers only)."""
+    for file in spark.read.parquet(path).inputFiles():
+        conform(spark.read.parquet(file), "query_events")
 
 
-def ingest_query_events(
-    spark: SparkSession, folder: str, target: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Ingest every event file available in ``folder``; returns the accepted table."""
-    check_declared_columns(spark, folder, file_glob)
-    reader = spark.readStream.schema(RAW_SCHEMAS["query_events"]).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    raw = conform(reader.parquet(folder), "query_events")
+def ingest_query_events(spark: SparkSession, path: str, target: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Ingest every event file at ``path`` (a file, or a folder of files); returns the accepted table."""
+    check_declared_columns(spark, path)
+    raw = event_stream(spark, path, max_files_per_trigger)
     run_until_caught_up(raw.writeStream.foreachBatch(lambda batch, batch_id: write_ingest_batch(batch, batch_id, target)), f"{target}/_checkpoint")
     return read_accepted(spark, target)
 
@@ -63,6 +60,8 @@ def write_ingest_batch(batch: DataFrame, batch_id: int, target: str) -> None:
     rejected = checked.where(F.size("failed_columns") > 0)
     outputs = ((accepted, f"{target}/accepted", ("month", "ingest_batch")), (rejected, f"{target}/quarantine", ("ingest_batch",)))
     for df, path, parts in outputs:
+        if "month" in parts:
+            df = by_month(df, "user_id")
         df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
     checked.unpersist()
 

@@ -84,13 +84,12 @@ def table_path(location: str, name: str) -> str:
     return f"{location.rstrip('/')}/{name}.parquet"
 
 
-def read_raw(spark: SparkSession, location: str, name: str, validate: bool = False) -> DataFrame:
+def read_raw(spark: SparkSession, location: str, name: str, validate: bool = True) -> DataFrame:
     """Read one raw table from Parquet with its declared schema.
 
-    The declared schema is handed to the reader, so no job runs to infer it;
-    a column of the wrong type fails the scan. With ``validate`` the files'
-    own schema is read first and a missing declared column raises
-    ``MissingColumnError`` instead of reading as NULL.
+    The table's own schema is read first, and a missing declared column raises
+    ``MissingColumnError``. Without ``validate`` the declared schema is handed
+    to the reader as it is, and such a column reads as NULL.
     """
     path = table_path(location, name)
     if validate:

@@ -10,30 +10,43 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for written tables, stream checkpoints and ``checkpoint()``.
+    """The shared folder for written tables and stream checkpoints, the same in every session.
 
-    Reads the session's checkpoint folder. When none is set and Spark runs in
-    local mode, a fresh local folder is made and set as the checkpoint folder;
-    on a cluster a missing setting is an error, as a machine-local folder
-    would not be visible to other executors.
+    That is the folder set in ``spark.checkpoint.dir``. (``checkpoint()`` puts
+    its files in a subfolder that Spark names anew for each session, so that
+    one is no place for what a later session continues.) When none is set and
+    Spark runs in local mode, a fresh local folder is made; on a cluster a
+    missing setting is an error, as a machine-local folder would not be
+    visible to other executors.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir()
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="firmpulse-"))
-    return sc.getCheckpointDir()
+    if not sc.getCheckpointDir():
+        if not configured and not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="firmpulse-"))
+    return (configured or sc.getCheckpointDir().rpartition("/")[0]).rstrip("/")
+
+
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed only because nothing was written at that path yet."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
+def files_of(spark: SparkSession, path: str) -> DataFrame:
+    """``path, length, modificationTime`` of the files of a table or folder, without reading them."""
+    return spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime")
+
+
+def by_month(df: DataFrame, key: str, month: str = "month", files: int = 8) -> DataFrame:
+    """Deal rows so that a write partitioned by month makes at most ``files`` files for each."""
+    return df.repartition(month, F.pmod(F.xxhash64(key), F.lit(files)))
 
 
 def publish(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:

@@ -7,10 +7,7 @@ written by ``foreachBatch`` into one folder per micro-batch id, replaced
 whole when Spark replays that batch after a restart. The final result is read
 back from the sink as a batch DataFrame.
 
-No job sets a watermark that could drop late rows, except double-write
-removal, whose watermark is on ``loaded_at`` itself: a double write repeats
-its ``loaded_at`` exactly, so state for an instant can be dropped once the
-stream has moved well past it.
+No job sets a watermark, so late rows always count.
 """
 
 from __future__ import annotations
@@ -26,14 +23,24 @@ from firmpulse.operators.engagement import EVENT_TYPES, typed_count_column
 from firmpulse.operators.quality import EVENT_REQUIRED
 from firmpulse.operators.staging import stage_events
 from firmpulse.sources.raw import RAW_SCHEMAS, conform
+from firmpulse.sources.tables import is_missing
 
 
-def event_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw query events arriving as Parquet files in ``folder``, with the declared schema."""
-    reader = spark.readStream.schema(RAW_SCHEMAS["query_events"]).option("pathGlobFilter", file_glob)
+def event_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Raw query events arriving as Parquet files at ``path`` (one file, or a folder of files), with the declared schema.
+
+    A path without files, or whose files lack a declared column, is an error.
+    """
+    landed = spark.read.parquet(path)
+    conform(landed, "query_events")
+    reader = spark.readStream.schema(RAW_SCHEMAS["query_events"])
+    folder, _, name = path.rstrip("/").rpartition("/")
+    files = landed.inputFiles()
+    if len(files) == 1 and files[0].endswith(f"/{name}"):  # a stream reads folders only
+        path, reader = folder or "/", reader.option("pathGlobFilter", name)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return conform(reader.parquet(folder), "query_events")
+    return conform(reader.parquet(path), "query_events")
 
 
 def run_until_caught_up(writer, checkpoint: str) -> None:
@@ -74,13 +81,17 @@ class ChangeLog:
     def read(self, spark: SparkSession) -> DataFrame | None:
         try:
             return spark.read.parquet(self.path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
             return None
 
     def _snapshot_upto(self, spark: SparkSession) -> int:
         try:
             row = spark.read.parquet(self.commits).agg(F.max("upto")).first()
-        except AnalysisException:
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
             return -1
         return -1 if row is None or row[0] is None else int(row[0])
 
@@ -181,21 +192,25 @@ def quality_monitor_stream(stream: DataFrame, users: DataFrame, firms: DataFrame
     """
     user_ids = users.where(F.col("id").isNotNull()).select(F.col("id").alias("__uid"), F.lit(True).alias("__user_known")).distinct()
     firm_ids = firms.where(F.col("id").isNotNull()).select(F.col("id").alias("__fid"), F.lit(True).alias("__firm_known")).distinct()
-    flagged = stream.join(user_ids, F.col("user_id") == F.col("__uid"), "left").join(firm_ids, F.col("firm_id") == F.col("__fid"), "left")
-    counts = flagged.agg(
-        *[F.count_if(F.col(c).isNull()).alias(f"not_null__{c}") for c in EVENT_REQUIRED],
-        F.count_if(F.col("firm_id").isNotNull() & F.col("__firm_known").isNull()).alias("relationships__firm_id"),
-        F.count_if(F.col("user_id").isNotNull() & F.col("__user_known").isNull()).alias("relationships__user_id"),
-    )
+    names = [*[f"not_null__{c}" for c in EVENT_REQUIRED], "relationships__firm_id", "relationships__user_id"]
+
+    def failures(batch: DataFrame) -> DataFrame:
+        """Failures in one micro-batch; ids are counted before they meet the parents, so no id is a hot key."""
+        nulls = batch.agg(*[F.count_if(F.col(c).isNull()).alias(f"not_null__{c}") for c in EVENT_REQUIRED])
+        for column, parents, key in (("firm_id", firm_ids, "__fid"), ("user_id", user_ids, "__uid")):
+            counts = batch.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+            orphans = counts.join(parents, F.col(column) == F.col(key), "left_anti")
+            total = orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n")).select("n").scalar()
+            nulls = nulls.withColumn(f"relationships__{column}", total)
+        return nulls
+
     log = ChangeLog(f"{out}/changes")
-    run_until_caught_up(counts.writeStream.outputMode("update").foreachBatch(log.write), f"{out}/checkpoint")
+    run_until_caught_up(stream.writeStream.foreachBatch(lambda batch, n: log.write(failures(batch), n)), f"{out}/checkpoint")
     spark = stream.sparkSession
     got = log.read(spark)
-    names = list(counts.columns)
     if got is None:
-        latest = spark.createDataFrame([tuple(0 for _ in names)], counts.schema)
-    else:
-        latest = got.agg(F.max_by(F.struct(*names), "batch").alias("v")).select("v.*")
+        got = spark.createDataFrame([tuple(0 for _ in names)], ", ".join(f"{n} long" for n in names))
+    latest = got.agg(*[F.sum(n).alias(n) for n in names])
     rows = F.array(
         *[
             F.struct(
@@ -252,8 +267,9 @@ def power_user_alerts_stream(stream: DataFrame, users: DataFrame, out: str, min_
                 .select("user_id", "month")
             )
             hits = hits.join(earlier, ["user_id", "month"], "left_anti")
-        except AnalysisException:
-            pass
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
         if not hits.isEmpty():
             hits.write.mode("overwrite").partitionBy("month").parquet(f"{alerts_path}/batch={batch_id}")
 
@@ -264,7 +280,9 @@ def power_user_alerts_stream(stream: DataFrame, users: DataFrame, out: str, min_
     final = changes.latest(spark, ["user_id", "month"], empty)
     try:
         alerted = spark.read.parquet(alerts_path).select("user_id", "month")
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         alerted = spark.createDataFrame([], "user_id string, month date")
     return alerted.join(final, ["user_id", "month"]).select(
         "user_id",
@@ -274,19 +292,29 @@ def power_user_alerts_stream(stream: DataFrame, users: DataFrame, out: str, min_
     )
 
 
-def double_write_removal_stream(stream: DataFrame, out: str, max_disorder: str = "7 days") -> DataFrame:
+def double_write_removal_stream(stream: DataFrame, out: str) -> DataFrame:
     """Drop rows identical in all seven columns to an earlier row; keep replays.
 
-    Deduplication keys include ``loaded_at``, on which the watermark runs,
-    so state for an instant is released once the stream is ``max_disorder``
-    past it. Rows arriving more out of order than that would be treated as
-    late, so set it above the feed's worst disorder.
+    A double write repeats its ``loaded_at`` exactly, so each micro-batch is
+    compared with the stored rows of the dates it lands on, in whatever order
+    files arrive. Nothing is kept in memory between batches, and a replayed
+    batch replaces what it wrote.
     """
     cols = list(RAW_SCHEMAS["query_events"].fieldNames())
-    # Watermarks need a zoned timestamp; this copy of loaded_at is a function
-    # of it, so adding it to the keys changes nothing but lets state expire.
-    timed = stream.withColumn("__loaded_ts", F.col("loaded_at").cast("timestamp"))
-    deduped = timed.withWatermark("__loaded_ts", max_disorder).dropDuplicates([*cols, "__loaded_ts"]).select(*cols)
-    run_until_caught_up(deduped.writeStream.format("parquet").option("path", f"{out}/rows").outputMode("append"), f"{out}/checkpoint")
-    spark = stream.sparkSession
-    return spark.read.schema(RAW_SCHEMAS["query_events"]).parquet(f"{out}/rows").select(*cols)
+    rows = f"{out}/rows"
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        new = batch.select(*cols).distinct().withColumn("loaded_date", F.to_date("loaded_at"))
+        dates = [r["loaded_date"] for r in new.select("loaded_date").distinct().collect()]
+        try:
+            stored = spark.read.parquet(rows).where((F.col("batch") < batch_id) & F.col("loaded_date").isin(dates))
+            new = new.subtract(stored.select(*new.columns))
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
+        by_date = new.repartition("loaded_date")
+        by_date.write.mode("overwrite").partitionBy("loaded_date").parquet(f"{rows}/batch={batch_id}")
+
+    run_until_caught_up(stream.writeStream.foreachBatch(on_batch), f"{out}/checkpoint")
+    return stream.sparkSession.read.parquet(rows).select(*cols)

@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import subprocess
+import sys
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -208,8 +210,8 @@ def test_validated_read_rejects_missing_column(spark, data_root, scratch):
     table = pq.read_table(os.path.join(loc, "users.parquet")).drop(["title"])
     pq.write_table(table, os.path.join(scratch, "users.parquet"))
     with pytest.raises(MissingColumnError):
-        read_raw(spark, scratch, "users", validate=True)
-    assert read_raw(spark, scratch, "users").where("title IS NOT NULL").count() == 0
+        read_raw(spark, scratch, "users")
+    assert read_raw(spark, scratch, "users", validate=False).where("title IS NOT NULL").count() == 0
 
 
 def test_change_log_compaction_keeps_latest_rows(spark, scratch):
@@ -227,3 +229,81 @@ def test_change_log_compaction_keeps_latest_rows(spark, scratch):
     log.write(spark.createDataFrame(batches[3], schema), 3)
     got = sorted(map(tuple, log.latest(spark, ["k"], empty).collect()))
     assert got == [("a", 4), ("b", 10), ("c", 7)]
+
+
+@pytest.mark.parametrize("bad", [0, 1])
+def test_ingest_rejects_one_bad_file_among_good_ones(spark, data_root, scratch, bad):
+    pieces = _split_feed(os.path.join(data_root, "sf0.001"), scratch, 2)
+    for k, (path, piece) in enumerate(pieces):
+        pq.write_table(piece.drop(["num_docs"]) if k == bad else piece, path)
+    with pytest.raises(MissingColumnError):
+        ingest_query_events(spark, scratch, os.path.join(scratch, "t"))
+
+
+def test_refresh_takes_rows_that_land_later_in_the_same_step(spark, data_root, scratch):
+    loc = os.path.join(data_root, "sf0.001")
+    events = read_raw(spark, loc, "query_events")
+    users = stage_users(read_raw(spark, loc, "users"))
+    root = os.path.join(scratch, "refresh")
+    cut = F.lit("2024-05-03 12:00:00").cast("timestamp_ntz")
+    refresh_engagement(spark, events.where(F.col("loaded_at") <= cut), users, root, batch=dt.timedelta(days=300))
+    got = refresh_engagement(spark, events, users, root, batch=dt.timedelta(days=300))
+    assert_same_rows(got, duck_for(loc).execute(reference_sql("user_engagement")))
+    # A made-up repeat of the last row, landing at the very instant already taken.
+    last = events.orderBy(F.desc("loaded_at")).limit(1)
+    before = got.agg(F.sum("cnt_total_queries")).first()[0]
+    again = refresh_engagement(spark, events.unionAll(last), users, root, batch=dt.timedelta(days=300))
+    assert again.agg(F.sum("cnt_total_queries")).first()[0] == before + 1
+
+
+def test_double_writes_are_found_in_any_order_of_files(spark, data_root, scratch):
+    loc = os.path.join(data_root, "odd")
+    feed, out = os.path.join(scratch, "feed"), os.path.join(scratch, "out")
+    os.makedirs(feed)
+    for path, piece in reversed(_split_feed(loc, feed, 3)):
+        pq.write_table(piece, path)
+        got = ev.double_write_removal_stream(ev.event_stream(spark, feed), out)
+    assert_same_rows(got, duck_for(loc).execute(reference_sql("streaming_double_write_removal")))
+
+
+def test_jobs_read_event_tables_stored_as_folders(spark, data_root, scratch):
+    loc = os.path.join(data_root, "odd")
+    for table in ("users", "firms"):
+        read_raw(spark, loc, table).write.parquet(os.path.join(scratch, f"{table}.parquet"))
+    read_raw(spark, loc, "query_events").repartition(3).write.parquet(os.path.join(scratch, "query_events.parquet"))
+    con = duck_for(loc)
+    for name in STATEFUL[2:]:
+        assert_same_rows(getattr(streams, name)(spark, scratch), con.execute(reference_sql(name)))
+
+
+def test_build_follows_new_data_and_other_dates(spark, data_root, scratch):
+    loc = os.path.join(data_root, "sf0.001")
+    source, root = os.path.join(scratch, "raw"), os.path.join(scratch, "marts")
+    for table in ("users", "firms", "query_events"):
+        read_raw(spark, loc, table).write.parquet(os.path.join(source, f"{table}.parquet"))
+    first = MartBuild(spark, source, root, dt.date(2024, 6, 20))
+    first.run().collect()
+    # A build for another date that stops after its first date-dependent table.
+    other = MartBuild(spark, source, root, dt.date(2024, 1, 20))
+    other.write("firm_usage_summary", spark.range(2))
+    first.run().collect()
+    assert_same_rows(first.read("firm_usage_summary"), duck_for(loc).execute(reference_sql("firm_usage_summary")))
+    read_raw(spark, loc, "query_events").limit(50).write.mode("append").parquet(os.path.join(source, "query_events.parquet"))
+    counts = {r["table_name"]: r["row_count"] for r in MartBuild(spark, source, root, dt.date(2024, 6, 20)).run().collect()}
+    assert counts["stg_events"] == read_raw(spark, source, "query_events").count()
+
+
+_ONE_SESSION = """
+import sys
+from pyspark.sql import SparkSession
+from firmpulse.jobs import streams
+spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").config("spark.checkpoint.dir", sys.argv[1]).getOrCreate()
+print("FOLDER", streams.job_dir(spark, "marts", sys.argv[2]))
+"""
+
+
+def test_job_folders_are_the_same_in_every_session(data_root, scratch):
+    run = [sys.executable, "-c", _ONE_SESSION, scratch, os.path.join(data_root, "sf0.001")]
+    here = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    found = {subprocess.run(run, capture_output=True, text=True, cwd=here, timeout=120).stdout.rpartition("FOLDER")[2].strip() for _ in range(2)}
+    assert len(found) == 1 and found.pop().startswith(scratch)
