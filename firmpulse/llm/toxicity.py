@@ -24,7 +24,7 @@ from firmpulse.llm.labels import labelled_sample
 from firmpulse.llm.scoring import score_texts
 from firmpulse.llm.text import Texts, Words, gather, mix, texts_of, words_of
 
-SAMPLE_ROWS = 4000
+SAMPLE_ROWS = 3000
 SAMPLE_CHARS = 6000
 BUCKETS = 1 << 17
 GRAMS = (3, 4, 5, 6)
