@@ -4,7 +4,8 @@ Ids are grouped into classes of similar neighbours. Attention over the ids so
 far predicts the class of the next one, and the id's share of its class does
 the rest, so a prediction costs a softmax over the classes instead of the
 whole vocabulary. Ids that begin a word and ids that go on with one are in
-different classes, which gives the chance that a word ends without extra work.
+different classes; the chance that a word begins is predicted first, then the
+class among those of that kind.
 
 Long texts are scored in overlapping windows: every id is scored once, and all
 but a text's first ids with at least ``OVERLAP`` ids of context.
@@ -22,7 +23,7 @@ from firmpulse.llm.text import mix
 WIDTH = 16
 WINDOW = 32
 OVERLAP = 4
-CLASSES = 32  # of each kind: beginning and going on
+CLASSES = 128  # of each kind: beginning and going on
 _BATCH = 256
 
 
@@ -57,8 +58,9 @@ class AttentionModel:
         p = self.parameters
         x = p["embed"][inputs] + p["place"]
         q, k, v = x @ p["query"], x @ p["key"], x @ p["value"]
-        weight = q @ k.transpose(0, 2, 1) * np.float32(WIDTH**-0.5) + _MASK
+        weight = (q * np.float32(WIDTH**-0.5)) @ k.transpose(0, 2, 1)
         np.exp(np.minimum(weight, 60, out=weight), out=weight)
+        weight *= _MASK
         weight /= weight.sum(-1, keepdims=True) + np.float32(1e-30)
         seen = weight @ v
         hidden = np.maximum(np.concatenate([x, seen], -1) @ p["hidden"], 0)
@@ -68,20 +70,28 @@ class AttentionModel:
         """For every place: natural log-probability of its id, and that a word begins there."""
         chance, begins = np.zeros(len(ids), np.float32), np.zeros(len(ids), np.float32)
         inputs, target, score = windows_of(ids, first)
+        out, bias = self.parameters["out"], self.parameters["bias"]
         for at in range(0, len(inputs), _BATCH):
             part = slice(at, at + _BATCH)
-            chosen = score[part].ravel()
-            place = target[part].ravel()[chosen]
+            chosen, place = score[part].ravel(), target[part].ravel()
             own = ids[place]
-            mass = np.exp(self.states(inputs[part])["hidden"].reshape(-1, 2 * WIDTH)[chosen] @ self.parameters["out"] + self.parameters["bias"])
-            begin = mass[:, :CLASSES].sum(1)
-            total = begin + mass[:, CLASSES:].sum(1)
-            chance[place] = np.log(mass[np.arange(len(own)), self.class_of[own]] / total + 1e-12) + self.share[own]
-            begins[place] = np.log(begin / total + 1e-12)
+            own_class = self.class_of[own]
+            hidden = self.states(inputs[part])["hidden"].reshape(-1, 2 * WIDTH)
+            begin = 1 / (1 + np.exp(-np.clip(hidden @ out[:, -1] + bias[-1], -30, 30)))
+            begins[place[chosen]] = np.log(begin[chosen] + 1e-12)
+            for kind, of_kind in enumerate((begin, 1 - begin)):
+                rows = np.flatnonzero(chosen & (own_class // CLASSES == kind))
+                columns = slice(kind * CLASSES, (kind + 1) * CLASSES)
+                mass = hidden[rows] @ out[:, columns]
+                mass += bias[columns]
+                np.exp(mass, out=mass)
+                share = of_kind[rows] * mass[np.arange(len(rows)), own_class[rows] - kind * CLASSES] / mass.sum(1)
+                chance[place[rows]] = np.log(share + 1e-12) + self.share[own[rows]]
         return chance, begins
 
 
-_MASK = np.where(np.tril(np.ones((WINDOW, WINDOW), bool)), 0, -1e9).astype(np.float32)
+_MASK = np.tril(np.ones((WINDOW, WINDOW), np.float32))
+_KINDS = np.repeat(np.eye(2, dtype=np.float32), CLASSES, axis=1)  # which classes are of each kind
 
 
 def _classes(ids: np.ndarray, begins: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
@@ -110,9 +120,9 @@ def train(ids: np.ndarray, first: np.ndarray, begins: np.ndarray, epochs: int =
     """Fit the model on texts laid out as in ``windows_of``; ``begins`` tells which ids begin a word."""
     rng = np.random.default_rng(seed)
     shapes = {"embed": (len(begins), WIDTH), "place": (WINDOW, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH)}
-    shapes |= {"value": (WIDTH, WIDTH), "hidden": (2 * WIDTH, 2 * WIDTH), "out": (2 * WIDTH, 2 * CLASSES)}
+    shapes |= {"value": (WIDTH, WIDTH), "hidden": (2 * WIDTH, 2 * WIDTH), "out": (2 * WIDTH, 2 * CLASSES + 1)}
     p = {k: rng.normal(0, s[0] ** -0.5 if k not in ("embed", "place") else 0.3, s).astype(np.float32) for k, s in shapes.items()}
-    p["bias"] = np.zeros(2 * CLASSES, np.float32)
+    p["bias"] = np.zeros(2 * CLASSES + 1, np.float32)
     if len(ids) < 2:
         return AttentionModel(p, np.where(begins, 0, CLASSES), np.full(len(begins), -np.log(len(begins)), np.float32))
     model = AttentionModel(p, *_classes(ids, begins, seed))
@@ -125,9 +135,13 @@ def train(ids: np.ndarray, first: np.ndarray, begins: np.ndarray, epochs: int =
             rows, step = order[at : at + 128], step + 1
             s = model.states(inputs[rows])
             error = np.exp(s["hidden"] @ p["out"] + p["bias"])
-            error /= error.sum(-1, keepdims=True)
-            w, t = np.indices(score[rows].shape)
-            error[w, t, model.class_of[ids[target[rows]]]] -= 1
+            own = model.class_of[ids[target[rows]]]
+            error[..., :-1] *= _KINDS[own // CLASSES]
+            error[..., :-1] /= error[..., :-1].sum(-1, keepdims=True)
+            error[..., -1] /= 1 + error[..., -1]
+            w, t = np.indices(own.shape)
+            error[w, t, own] -= 1
+            error[..., -1] -= own < CLASSES
             error *= (score[rows] / max(1, score[rows].sum()))[..., None].astype(np.float32)
             both = np.concatenate([s["x"], s["seen"]], -1)
             d_hidden = error @ p["out"].T * (s["hidden"] > 0)
