@@ -193,4 +193,4 @@ def user_churn_prediction(spark: SparkSession, location: str, as_of: dt.date = R
     """Chance of each user being inactive next month."""
     from firmpulse.operators.models import user_churn_prediction as predict
 
-    return predict(engagement_panel(spark, location), as_of)
+    return predict(engagement_panel(spark, location), _users(spark, location), as_of)

@@ -3,7 +3,7 @@ WITH r AS (
     SELECT CAST(user_id AS VARCHAR) AS user_id, lower(trim(seat_role, ' ')) AS seat_role,
            row_number() OVER (PARTITION BY user_id
                               ORDER BY assigned_at DESC, CAST(firm_id AS VARCHAR) DESC,
-                                       lower(trim(seat_role, ' ')) DESC NULLS LAST) AS rn
+                                       seat_role DESC NULLS LAST) AS rn
     FROM seat_roster
 ), t AS (
     SELECT r.seat_role, e.month,

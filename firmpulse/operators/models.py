@@ -23,6 +23,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from firmpulse.functions import month_start
 from firmpulse.operators.firms import firm_month_rollup, snapshot_cutoff
 from firmpulse.sources.tables import work_root
 
@@ -134,10 +135,21 @@ def user_churn_features(ue: DataFrame) -> DataFrame:
     )
 
 
-def user_churn_prediction(ue: DataFrame, as_of: dt.date | str, reg: float = 0.01) -> DataFrame:
-    """Chance that each user is inactive next month, scored at the latest complete month."""
+def label_from_creation(rows: DataFrame, stg_users: DataFrame) -> DataFrame:
+    """Clear the labels of months before a user's account existed: they are idle for another reason than churn."""
+    began = stg_users.groupBy("user_id").agg(month_start(F.min("created_date")).alias("began"))
+    existed = F.col("began").isNull() | (F.col("month") >= F.col("began"))
+    return rows.join(began, "user_id", "left").withColumn("label", F.when(existed, F.col("label"))).drop("began")
+
+
+def user_churn_prediction(ue: DataFrame, stg_users: DataFrame, as_of: dt.date | str, reg: float = 0.01) -> DataFrame:
+    """Chance that each user is inactive next month, scored at the latest complete month.
+
+    Trained on each user's months from the creation of the account on.
+    """
     work_root(ue.sparkSession)
-    complete = user_churn_features(ue).where(F.col("month") < snapshot_cutoff(as_of)).checkpoint()
+    rows = label_from_creation(user_churn_features(ue), stg_users)
+    complete = rows.where(F.col("month") < snapshot_cutoff(as_of)).checkpoint()
     score_month = complete.agg(F.max("month")).first()[0]
     features = ["log_queries", "active_days", "log_docs", "log_queries_prev1", "log_queries_prev2", "ever_active"]
     if score_month is None:

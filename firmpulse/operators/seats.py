@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from firmpulse.functions import month_start, ratio_half_up
 from firmpulse.operators.engagement import distinct_users, latest_firm_struct, observed_month_list
 from firmpulse.operators.segments import group_engagement_from_active
+from firmpulse.operators.staging import clean_title
 
 
 def seat_utilization(stg_roster: DataFrame, stg_events: DataFrame) -> DataFrame:
@@ -51,8 +52,8 @@ def seat_roles(stg_roster: DataFrame) -> DataFrame:
     """Per user with a seat: the role of the seat deciding roster membership.
 
     That is the latest grant, ties to the greatest firm id as text; if its
-    rows disagree on the role, the greatest role as text wins. A NULL role is
-    kept as its own value.
+    rows disagree on the role, the greatest role as typed wins, and is then
+    trimmed of spaces and lower-cased. A NULL role is kept as its own value.
     """
     pick = F.max(
         F.when(
@@ -65,7 +66,7 @@ def seat_roles(stg_roster: DataFrame) -> DataFrame:
         .groupBy("user_id")
         .agg(pick.alias("s"))
         .where(F.col("s").isNotNull())
-        .select("user_id", F.col("s.seat_role").alias("seat_role"))
+        .select("user_id", clean_title(F.col("s.seat_role")).alias("seat_role"))
     )
 
 

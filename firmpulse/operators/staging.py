@@ -64,11 +64,11 @@ def stage_events(events: DataFrame, keep_loaded_at: bool = False) -> DataFrame:
 
 
 def stage_roster(roster: DataFrame) -> DataFrame:
-    """seat_roster with ids as text and the role trimmed of spaces and lower-cased."""
+    """seat_roster with ids as text; ``seat_role`` stays as typed, and is cleaned once a user's role is picked."""
     return roster.select(
         ids_as_text("user_id").alias("user_id"),
         ids_as_text("firm_id").alias("firm_id"),
-        clean_title(F.col("seat_role")).alias("seat_role"),
+        F.col("seat_role"),
         F.col("assigned_at"),
         F.col("removed_at"),
     )

@@ -19,7 +19,9 @@ from firmpulse.operators import engagement as eng
 from firmpulse.operators import firms as fm
 from firmpulse.operators import quality as qc
 from firmpulse.operators import retention as rt
-from firmpulse.operators.staging import stage_events, stage_firms, stage_users
+from firmpulse.operators.models import label_from_creation
+from firmpulse.operators.seats import seat_roles
+from firmpulse.operators.staging import stage_events, stage_firms, stage_roster, stage_users
 from firmpulse.sources.raw import RAW_SCHEMAS
 
 D = dt.date
@@ -149,6 +151,21 @@ def test_membership_ties_go_to_greatest_text_and_latest_wins(spark):
     assert got == {"1": "9", "2": "6"}
 
 
+def test_seat_role_is_picked_as_typed(spark):
+    at = T(2024, 1, 1)
+    # Made-up seats granted at one instant: as text "admin" is greater than " reader".
+    rows = [(1, 1, " reader", at, None), (1, 1, "admin", at, None), (2, 1, " Reader ", at, None)]
+    roster = stage_roster(spark.createDataFrame(rows, "user_id long, firm_id long, seat_role string, assigned_at timestamp_ntz, removed_at timestamp_ntz"))
+    assert dict(map(tuple, seat_roles(roster).collect())) == {"1": "admin", "2": "reader"}
+
+
+def test_churn_is_not_learned_before_the_account_existed(spark):
+    users = stage_users(spark.createDataFrame([(1, T(2024, 2, 9), None)], RAW_SCHEMAS["users"]))
+    rows = spark.createDataFrame([("1", D(2024, 1, 1), 1.0), ("1", D(2024, 2, 1), 0.0), ("9", D(2024, 1, 1), 1.0)], "user_id string, month date, label double")
+    got = {(r["user_id"], r["month"].month): r["label"] for r in label_from_creation(rows, users).collect()}
+    assert got == {("1", 1): None, ("1", 2): 0.0, ("9", 1): 1.0}
+
+
 def test_duplicate_user_and_undated_event_leave_panel_unchanged(spark, raw):
     users = raw["users"].unionByName(raw["users"].where("id = 11"))
     events = raw["events"].unionByName(
