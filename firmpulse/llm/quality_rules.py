@@ -104,10 +104,10 @@ def adaptive_bounds(measures: DataFrame, small_group: int = SMALL_GROUP) -> Data
     """Lower and upper bound of each ratio per ``lang`` and ``source``.
 
     Only texts that pass the base rules count. Each group's sketches are
-    merged into its language's; a group of fewer than ``small_group`` texts
-    takes the language's bounds, and a language as small as that has none
-    (null), as nothing tells what is usual there. Null is a language and a
-    source of its own.
+    merged into its language's, and those into the whole table's. A group of
+    fewer than ``small_group`` texts takes the language's bounds, and where
+    the language is as small as that, the whole table's, so every group has
+    bounds. Null is a language and a source of its own.
     """
     passed = _with_base(measures).where(~F.col("base_failed"))
     groups = passed.groupBy("lang", "source").agg(
@@ -116,10 +116,12 @@ def adaptive_bounds(measures: DataFrame, small_group: int = SMALL_GROUP) -> Data
     langs = groups.groupBy(F.col("lang").alias("its_lang")).agg(
         F.sum("n").alias("lang_n"), *[F.kll_merge_agg_double(r).alias(f"lang_{r}") for r in RATIOS]
     )
-    both = groups.join(langs, F.col("lang").eqNullSafe(F.col("its_lang")))
+    whole = langs.agg(*[F.kll_merge_agg_double(f"lang_{r}").alias(f"all_{r}") for r in RATIOS])
+    both = groups.join(langs, F.col("lang").eqNullSafe(F.col("its_lang"))).crossJoin(F.broadcast(whole))  # one row
     bounds = []
     for r, (_, _, least) in RATIOS.items():
         sketch = F.when(F.col("n") >= small_group, F.col(r)).when(F.col("lang_n") >= small_group, F.col(f"lang_{r}"))
+        sketch = sketch.otherwise(F.col(f"all_{r}"))
         low, mid, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5, 0.75))
         slack = F.greatest(SPREAD * (high - low), F.lit(least))
         bounds += [(mid - slack).alias(f"{r}_low"), (mid + slack).alias(f"{r}_high")]
