@@ -23,10 +23,8 @@ from pyspark.sql import types as T
 from firmpulse.llm.storage import use_checkpoints
 from firmpulse.llm.text import Texts, mix, texts_of
 
-SAMPLE_ROWS = 400  # documents for each language
-SAMPLE_CHARS = 8000
-MAX_LANGUAGES = 64
 BUCKETS = 1 << 15
+_COUNT_BYTES = 1 << 20
 TEXT_WEIGHT = 1 / 3  # neighbouring trigrams share two characters
 MAX_TEXT_EVIDENCE = 25.0  # most that the text may say for one language over another, in nats
 SMOOTHING = 1.0
@@ -61,16 +59,30 @@ class TextModel:
 
 
 def fit_text_model(docs: DataFrame, text_column: str = "text", language_column: str = "lang") -> TextModel:
-    """Trigram tables from at most ``SAMPLE_ROWS`` documents of each of the ``MAX_LANGUAGES`` most frequent languages."""
-    docs = docs.select(F.col(text_column).alias("text"), F.lower(language_column).alias("language")).where("language is not null")
-    counts = docs.groupBy("language").count().orderBy(F.desc("count"), "language").limit(MAX_LANGUAGES).collect()
-    languages = sorted(r["language"] for r in counts)
+    """Trigram tables of every language that labels a document, counted over all its documents."""
+    docs = docs.select(F.lower(language_column).alias("language"), F.col(text_column).alias("text")).where("language is not null")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            labels = batch.column(0).dictionary_encode()
+            label_of = labels.indices.to_numpy()
+            for texts in texts_of(batch.column(1), _COUNT_BYTES):
+                own = label_of[texts.first : texts.first + len(texts)].astype(np.int64)
+                doc, bucket = _trigrams(texts)
+                key, n = np.unique(own[doc] * BUCKETS + bucket, return_counts=True)
+                # A language whose texts are all too short for trigrams is one nevertheless.
+                key, n = np.append(key, np.unique(own) * BUCKETS), np.append(n, np.zeros(len(np.unique(own)), np.int64))
+                yield pa.RecordBatch.from_arrays(
+                    [labels.dictionary.take(pa.array(key // BUCKETS)), pa.array((key % BUCKETS).astype(np.int32)), pa.array(n)],
+                    names=["language", "bucket", "n"],
+                )
+
+    counts = docs.mapInArrow(count, "language string, bucket int, n long").groupBy("language", "bucket").agg(F.sum("n").alias("n")).toArrow()
+    labels = counts["language"].combine_chunks().dictionary_encode()
+    languages = sorted(labels.dictionary.to_pylist())
     table = np.full((len(languages), BUCKETS), 0.1)
-    fit = docs.where(F.length("text").between(1, SAMPLE_CHARS))
-    for k, language in enumerate(languages):
-        sample = fit.where(F.col("language") == language).orderBy(F.xxhash64("text")).limit(SAMPLE_ROWS).select("text").toArrow()
-        for texts in texts_of(sample["text"]):
-            table[k] += np.bincount(_trigrams(texts)[1], minlength=BUCKETS)
+    place = np.array([languages.index(x) for x in labels.dictionary.to_pylist()], dtype=np.int64)
+    table[place[labels.indices.to_numpy()], counts["bucket"].to_numpy()] += counts["n"].to_numpy()
     return TextModel(languages, np.log(table / table.sum(axis=1, keepdims=True)))
 
 
