@@ -24,7 +24,7 @@ from firmpulse.llm.labels import labelled_sample
 from firmpulse.llm.scoring import score_texts
 from firmpulse.llm.text import Texts, Words, gather, mix, texts_of, words_of
 
-SAMPLE_ROWS = 3000
+SAMPLE_ROWS = 4000
 SAMPLE_CHARS = 6000
 BUCKETS = 1 << 17
 GRAMS = (3, 4, 5, 6)
@@ -35,6 +35,7 @@ SHARPNESS = 2.0
 DECAY = 1e-5
 RATE = 0.1
 _RUN_BYTES = 1 << 21
+_WORDS_AT_ONCE = 1 << 13
 
 
 def distinct_words(texts: Texts, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -112,13 +113,23 @@ def train(texts: pa.Array | pa.ChunkedArray, labels: np.ndarray, dimensions: int
     sample = sample.lower()
     words = words_of(sample)
     starts, ends, back = distinct_words(sample, words)
-    owner, bucket = subwords(sample.data, starts, ends)
     n_words, n_docs = len(starts), len(labels)
-    grams = np.maximum(np.bincount(owner, minlength=n_words), 1)
     in_texts = np.bincount(np.unique(back * n_docs + words.doc) // n_docs, minlength=n_words)
-    used = np.bincount(bucket, in_texts[owner], minlength=BUCKETS)[bucket] >= LEAST_TEXTS
-    owner, bucket = owner[used], bucket[used]
-    slots, bucket = np.unique(bucket, return_inverse=True)
+    # N-grams are taken from a batch of words at a time, first to count them, then to keep those in use.
+    batches = [slice(at, min(at + _WORDS_AT_ONCE, n_words)) for at in range(0, n_words, _WORDS_AT_ONCE)]
+    grams, met = np.ones(n_words), np.zeros(BUCKETS)
+    for batch in batches:
+        owner, bucket = subwords(sample.data, starts[batch], ends[batch])
+        grams[batch] = np.maximum(np.bincount(owner, minlength=batch.stop - batch.start), 1)
+        met += np.bincount(bucket, in_texts[batch][owner], minlength=BUCKETS)
+    slots = np.flatnonzero(met >= LEAST_TEXTS)
+    slot_of = np.full(BUCKETS, -1, dtype=np.int32)
+    slot_of[slots] = np.arange(len(slots))
+    kept = []
+    for batch in batches:
+        owner, bucket = subwords(sample.data, starts[batch], ends[batch])
+        used = slot_of[bucket] >= 0
+        kept.append((batch, owner[used].astype(np.int32), slot_of[bucket[used]]))
     vectors = rng.normal(0, 0.1, (len(slots), dimensions))
     softmax = rng.normal(0, 0.5, (dimensions, 2))
     bias = np.zeros(2)
@@ -128,7 +139,10 @@ def train(texts: pa.Array | pa.ChunkedArray, labels: np.ndarray, dimensions: int
     for step in range(1, steps + 1):
         # A word's part in the softmax is the mean over its n-grams of their vectors' parts.
         difference = softmax[:, 1] - softmax[:, 0]
-        value = np.bincount(owner, (vectors @ difference)[bucket], minlength=n_words) / grams
+        part, value = vectors @ difference, np.zeros(n_words)
+        for batch, owner, slot in kept:
+            value[batch] = np.bincount(owner, part[slot], minlength=batch.stop - batch.start)
+        value /= grams
         sums = np.concatenate([[0.0], np.cumsum(value[back])])
         logit = bias[1] - bias[0] + (sums[high] - sums[low]) / PASSAGE_WORDS
         # A text's score leans to its worst passages, smoothly, so that all of them learn at first.
@@ -141,8 +155,10 @@ def train(texts: pa.Array | pa.ChunkedArray, labels: np.ndarray, dimensions: int
         # Back through passages, words and n-grams; each word gathers from the passages it stands in.
         by_passage = error[doc] * share
         edges = np.bincount(low, by_passage, minlength=len(back) + 1) - np.bincount(high, by_passage, minlength=len(back) + 1)
-        by_word = np.bincount(back, np.cumsum(edges)[:-1] / PASSAGE_WORDS, minlength=n_words)
-        by_slot = np.bincount(bucket, (by_word / grams)[owner], minlength=len(slots))
+        by_word = np.bincount(back, np.cumsum(edges)[:-1] / PASSAGE_WORDS, minlength=n_words) / grams
+        by_slot = np.zeros(len(slots))
+        for batch, owner, slot in kept:
+            by_slot += np.bincount(slot, by_word[batch][owner], minlength=len(slots))
         by_difference = by_slot @ vectors
         gradients = (
             by_slot[:, None] * difference + DECAY * vectors,
