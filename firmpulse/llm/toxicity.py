@@ -2,10 +2,11 @@
 
 A word's vector is the mean of the vectors of its character n-grams, so a
 misspelling the model never saw shares most of its vector with the word it
-distorts. A passage is the mean of its words, scored by a linear softmax; a
-document is as toxic as its worst passages, so one insult in a long text
-counts as much as in a short one. N-gram vectors and softmax are trained
-jointly in numpy on a bounded sample of labelled documents.
+distorts. A document is the mean of its words, scored by a linear softmax.
+N-gram vectors and softmax are trained jointly in numpy on a bounded sample of
+labelled documents. Every step shortens all vectors by the same amount, so
+only the few hundred n-grams that tell toxic texts from others keep one; with
+a vector for each of the many others, the model would learn its sample by heart.
 
 As everything up to the softmax is linear, scoring needs one number per n-gram
 bucket; only that array travels to the tasks.
@@ -22,20 +23,19 @@ from pyspark.sql import DataFrame
 
 from firmpulse.llm.labels import labelled_sample
 from firmpulse.llm.scoring import score_texts
-from firmpulse.llm.text import Texts, Words, gather, mix, texts_of, words_of
+from firmpulse.llm.text import Texts, Words, gather, mix, per_document, texts_of, words_of
 
 SAMPLE_ROWS = 4000
 SAMPLE_CHARS = 6000
 BUCKETS = 1 << 17
-GRAMS = (3, 4, 5, 6)
-PASSAGE_WORDS = 8
+GRAMS = (4, 5, 6, 7, 8, 9)  # bytes
+LEAST_WORDS = 16  # shorter texts are averaged as if they had so many words
 LEAST_TEXTS = 5
-TOXIC_SHARE = 0.3
-SHARPNESS = 2.0
-DECAY = 1e-5
-RATE = 0.1
+TOXIC_SHARE = 0.4
+SPARSITY = 0.1  # share of the strongest n-gram's first gradient that others must exceed to get a vector
 _RUN_BYTES = 1 << 21
 _WORDS_AT_ONCE = 1 << 13
+_DOCS_AT_ONCE = 200
 
 
 def distinct_words(texts: Texts, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -70,17 +70,6 @@ def subwords(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np
     return np.concatenate(owners), np.concatenate(buckets)
 
 
-def passages(first: np.ndarray, size: int = PASSAGE_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Half-overlapping runs of ``size`` words: document, first word and end of each; short texts are one run."""
-    n_words = np.diff(first)
-    step = size // 2
-    count = np.where(n_words > 0, 1 + np.maximum(0, -(-(n_words - size) // step)), 0)
-    doc = np.repeat(np.arange(len(n_words)), count)
-    nth = np.arange(len(doc)) - np.repeat(np.cumsum(count) - count, count)
-    start = first[doc] + nth * step
-    return doc, start, np.minimum(start + size, first[doc + 1])
-
-
 @dataclass
 class ToxicityModel:
     """One number per n-gram bucket (its vector's part in the softmax) and the bias."""
@@ -96,82 +85,92 @@ class ToxicityModel:
         owner, bucket = subwords(texts.data, starts, ends)
         n = np.maximum(np.bincount(owner, minlength=len(starts)), 1)
         value = np.bincount(owner, self.weight[bucket], minlength=len(starts)) / n
-        doc, low, high = passages(words.first)
-        sums = np.concatenate([[0.0], np.cumsum(value[back])])
-        logit = self.bias + (sums[high] - sums[low]) / PASSAGE_WORDS
-        worst = np.full(len(texts), self.bias)
-        np.maximum.at(worst, doc, logit)
-        return 1 / (1 + np.exp(-np.clip(worst, -30, 30)))
-
-
-def train(texts: pa.Array | pa.ChunkedArray, labels: np.ndarray, dimensions: int = 8, steps: int = 150, seed: int = 7) -> ToxicityModel:
-    """Fit n-gram vectors and softmax together; n-grams met in too few texts get no vector."""
-    rng = np.random.default_rng(seed)
+        logit = self.bias + per_document(value[back], words.first) / np.maximum(np.diff(words.first), LEAST_WORDS)
+        return 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
+
+
+def gram_scales(texts: Texts) -> np.ndarray:
+    """Root mean square, over documents, of each n-gram's share in a document's mean; 0 where too few have it."""
+    squares, met = np.zeros(BUCKETS), np.zeros(BUCKETS)
+    for at in range(0, len(texts), _DOCS_AT_ONCE):
+        edge = texts.offsets[at : at + _DOCS_AT_ONCE + 1]
+        part = Texts(at, texts.data[edge[0] : edge[-1]], edge - edge[0])
+        words = words_of(part)
+        starts, ends, back = distinct_words(part, words)
+        owner, bucket = subwords(part.data, starts, ends)
+        order = np.argsort(owner, kind="stable")
+        n = np.bincount(owner, minlength=len(starts))
+        first = np.cumsum(n) - n
+        grams = gather(bucket[order], first[back], n[back])
+        share = np.repeat(1 / np.maximum(n[back], 1) / np.maximum(np.diff(words.first), LEAST_WORDS)[words.doc], n[back])
+        pairs, place = np.unique(np.repeat(words.doc, n[back]) * BUCKETS + grams, return_inverse=True)
+        squares += np.bincount(pairs % BUCKETS, np.bincount(place, share, minlength=len(pairs)) ** 2, minlength=BUCKETS)
+        met += np.bincount(pairs % BUCKETS, minlength=BUCKETS)
+    return np.where(met >= LEAST_TEXTS, np.sqrt(squares / max(len(texts), 1)), 0)
+
+
+def train(texts: pa.Array | pa.ChunkedArray, labels: np.ndarray, dimensions: int = 4, steps: int = 100, seed: int = 7) -> ToxicityModel:
+    """Fit n-gram vectors and softmax together by accelerated gradient steps; rare n-grams get no vector."""
     if len(labels) == 0 or labels.min() == labels.max():
         return ToxicityModel(np.zeros(BUCKETS), 4.0 if len(labels) and labels[0] else -4.0)
     (sample,) = texts_of(texts, 1 << 40)
     sample = sample.lower()
+    scale = gram_scales(sample)
+    slots = np.flatnonzero(scale)
+    slot_of = np.full(BUCKETS, -1, dtype=np.int32)
+    slot_of[slots] = np.arange(len(slots))
     words = words_of(sample)
     starts, ends, back = distinct_words(sample, words)
-    n_words, n_docs = len(starts), len(labels)
-    in_texts = np.bincount(np.unique(back * n_docs + words.doc) // n_docs, minlength=n_words)
-    # N-grams are taken from a batch of words at a time, first to count them, then to keep those in use.
-    batches = [slice(at, min(at + _WORDS_AT_ONCE, n_words)) for at in range(0, n_words, _WORDS_AT_ONCE)]
-    grams, met = np.ones(n_words), np.zeros(BUCKETS)
-    for batch in batches:
+    n_words = len(starts)
+    grams, kept = np.ones(n_words), []
+    for at in range(0, n_words, _WORDS_AT_ONCE):
+        batch = slice(at, min(at + _WORDS_AT_ONCE, n_words))
         owner, bucket = subwords(sample.data, starts[batch], ends[batch])
         grams[batch] = np.maximum(np.bincount(owner, minlength=batch.stop - batch.start), 1)
-        met += np.bincount(bucket, in_texts[batch][owner], minlength=BUCKETS)
-    slots = np.flatnonzero(met >= LEAST_TEXTS)
-    slot_of = np.full(BUCKETS, -1, dtype=np.int32)
-    slot_of[slots] = np.arange(len(slots))
-    kept = []
-    for batch in batches:
-        owner, bucket = subwords(sample.data, starts[batch], ends[batch])
         used = slot_of[bucket] >= 0
         kept.append((batch, owner[used].astype(np.int32), slot_of[bucket[used]]))
-    vectors = rng.normal(0, 0.1, (len(slots), dimensions))
-    softmax = rng.normal(0, 0.5, (dimensions, 2))
-    bias = np.zeros(2)
-    doc, low, high = passages(words.first)
-    weight = np.where(labels == 1, TOXIC_SHARE / labels.mean(), (1 - TOXIC_SHARE) / (1 - labels.mean())) / n_docs
-    moments = [[np.zeros_like(p), np.zeros_like(p)] for p in (vectors, softmax, bias)]
-    for step in range(1, steps + 1):
-        # A word's part in the softmax is the mean over its n-grams of their vectors' parts.
-        difference = softmax[:, 1] - softmax[:, 0]
-        part, value = vectors @ difference, np.zeros(n_words)
+    size = np.maximum(np.diff(words.first), LEAST_WORDS)
+    weight = np.where(labels == 1, TOXIC_SHARE / labels.mean(), (1 - TOXIC_SHARE) / (1 - labels.mean())) / len(labels)
+
+    def averaged(part: np.ndarray) -> np.ndarray:
+        """Each document's mean over its words' means over their n-grams."""
+        value, part = np.zeros(n_words), part / scale[slots]
         for batch, owner, slot in kept:
             value[batch] = np.bincount(owner, part[slot], minlength=batch.stop - batch.start)
-        value /= grams
-        sums = np.concatenate([[0.0], np.cumsum(value[back])])
-        logit = bias[1] - bias[0] + (sums[high] - sums[low]) / PASSAGE_WORDS
-        # A text's score leans to its worst passages, smoothly, so that all of them learn at first.
-        top = np.full(n_docs, -np.inf)
-        np.maximum.at(top, doc, logit)
-        share = np.exp(SHARPNESS * (logit - top[doc]))
-        share /= np.bincount(doc, share, minlength=n_docs)[doc]
-        pooled = np.bincount(doc, share * logit, minlength=n_docs)
-        error = (1 / (1 + np.exp(-np.clip(pooled, -30, 30))) - labels) * weight
-        # Back through passages, words and n-grams; each word gathers from the passages it stands in.
-        by_passage = error[doc] * share
-        edges = np.bincount(low, by_passage, minlength=len(back) + 1) - np.bincount(high, by_passage, minlength=len(back) + 1)
-        by_word = np.bincount(back, np.cumsum(edges)[:-1] / PASSAGE_WORDS, minlength=n_words) / grams
-        by_slot = np.zeros(len(slots))
+        return per_document((value / grams)[back], words.first) / size
+
+    def gathered(by_document: np.ndarray) -> np.ndarray:
+        """The same way back: each n-gram's sum over the documents it stands in."""
+        by_word = np.bincount(back, (by_document / size)[words.doc], minlength=n_words) / grams
+        out = np.zeros(len(slots))
         for batch, owner, slot in kept:
-            by_slot += np.bincount(slot, by_word[batch][owner], minlength=len(slots))
-        by_difference = by_slot @ vectors
-        gradients = (
-            by_slot[:, None] * difference + DECAY * vectors,
-            np.stack([-by_difference, by_difference], 1),
-            np.array([-by_passage.sum(), by_passage.sum()]),
-        )
-        for parameter, gradient, (mean, square) in zip((vectors, softmax, bias), gradients, moments):
-            mean += 0.1 * (gradient - mean)
-            square += 0.01 * (gradient**2 - square)
-            parameter -= RATE * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
+            out += np.bincount(slot, by_word[batch][owner], minlength=len(slots))
+        return out / scale[slots]
+
+    rng = np.random.default_rng(seed)
+    bend = rng.normal(size=len(slots))  # the steepest the loss can bend bounds the step
+    for _ in range(12):
+        bend /= max(np.linalg.norm(bend), 1e-30)
+        bend = gathered(weight * averaged(bend))
+    step = 3 / max(np.linalg.norm(bend), 1e-9)
+    shrink = SPARSITY * np.abs(gathered((0.5 - labels) * weight)).max(initial=0.0)
+    vectors = ahead = np.zeros((len(slots), dimensions))
+    softmax, bias, pace = rng.normal(size=(dimensions, 2)), 0.0, 1.0
+    for _ in range(steps):
+        difference = softmax[:, 1] - softmax[:, 0]
+        difference /= np.linalg.norm(difference)  # lengths belong to the vectors
+        error = (1 / (1 + np.exp(-np.clip(averaged(ahead @ difference) + bias, -30, 30))) - labels) * weight
+        by_gram = gathered(error)
+        moved = ahead - step * by_gram[:, None] * difference
+        moved *= np.maximum(0, 1 - step * shrink / np.maximum(np.linalg.norm(moved, axis=1, keepdims=True), 1e-30))
+        turn = by_gram @ ahead
+        softmax = softmax - 0.1 * np.stack([-turn, turn], 1)
+        bias -= 4 * error.sum()
+        following = (1 + np.sqrt(1 + 4 * pace * pace)) / 2
+        ahead, vectors, pace = moved + (pace - 1) / following * (moved - vectors), moved, following
     out = np.zeros(BUCKETS, dtype=np.float32)
-    out[slots] = vectors @ (softmax[:, 1] - softmax[:, 0])
-    return ToxicityModel(out, float(bias[1] - bias[0]))
+    out[slots] = vectors @ difference / scale[slots]
+    return ToxicityModel(out, float(bias))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS, max_chars: int = SAMPLE_CHARS) -> ToxicityModel:
