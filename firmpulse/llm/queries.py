@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmpulse.llm import byte_encoding, language_id, language_model, near_documents, near_vectors, packing, quality_model, quality_rules, token_counts, toxicity
+from firmpulse.llm import byte_encoding, language_id, language_model, near_documents, near_vectors, packing, piece_encoding, quality_model, quality_rules
+from firmpulse.llm import source_divergence, token_alignment, token_counts, toxicity
 from firmpulse.llm.labels import held_out
 from firmpulse.llm.vocabulary import tokenizer_file
 
@@ -55,18 +56,39 @@ def toxicity_scores(spark: SparkSession, location: str) -> DataFrame:
     return scores.select("document.doc_id", "score").select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
-def encoded_documents(spark: SparkSession, location: str) -> DataFrame:
-    """Checksums of every document's ids and of the bytes decoded from them."""
-    rank_file = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    decoded = byte_encoding.decode(byte_encoding.encode(_table(spark, location, "documents"), rank_file), rank_file)
+def _checksums(decoded: DataFrame) -> DataFrame:
+    """Number and checksum of each row's ids, and the checksum of what they decode to."""
     return decoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
 
 
+def encoded_documents(spark: SparkSession, location: str) -> DataFrame:
+    """Checksums of every document's byte-level ids and of the bytes decoded from them."""
+    rank_file = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    return _checksums(byte_encoding.decode(byte_encoding.encode(_table(spark, location, "documents"), rank_file), rank_file))
+
+
+def piece_encoded_documents(spark: SparkSession, location: str) -> DataFrame:
+    """Checksums of every document's sentencepiece ids and of the text decoded from them."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    return _checksums(piece_encoding.decode(piece_encoding.encode(_table(spark, location, "documents"), model), model))
+
+
+def source_differences(spark: SparkSession, location: str) -> DataFrame:
+    """For every source of every language, how far the others are from it and which terms it stands out by."""
+    return source_divergence.source_divergence(_table(spark, location, "documents"))
+
+
+def aligned_tokenizers(spark: SparkSession, location: str) -> DataFrame:
+    """How the byte-level and the sentencepiece tokens of every document line up."""
+    files = tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_file("piece_bpe_32k.model")
+    return token_alignment.align_tokenizers(_table(spark, location, "documents"), *files)
+
+
 def near_duplicate_documents(spark: SparkSession, location: str) -> DataFrame:
     """Near-duplicate group of every document; one of each group is kept."""
     return near_documents.near_documents(_table(spark, location, "documents"))

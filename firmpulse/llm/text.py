@@ -12,6 +12,7 @@ bytes and splitting characters agree.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -27,8 +28,6 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
 _BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 1 << 64)
-_powers: dict[int, np.ndarray] = {}
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -40,21 +39,6 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_BYTE_VALUE = mix(np.arange(256))
-
-
-def _power_table(base: int, n: int) -> np.ndarray:
-    table = _powers.get(base)
-    if table is None or len(table) < n:
-        size = max(n, CHUNK_BYTES + 1)
-        factors = np.full(size, np.uint64(base), dtype=np.uint64)
-        factors[0] = 1
-        table = np.multiply.accumulate(factors)
-        if size <= 16 * CHUNK_BYTES:
-            _powers[base] = table
-    return table
-
-
 @dataclass
 class Texts:
     """A run of documents as one byte buffer; document ``i`` is ``data[offsets[i]:offsets[i + 1]]``."""
@@ -100,25 +84,42 @@ def texts_of(column: pa.Array | pa.ChunkedArray, chunk_bytes: int = CHUNK_BYTES)
         at = to
 
 
+def eights(data: np.ndarray, at: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The first ``sizes`` (at most 8) bytes from each place ``at`` as one number, first byte highest, padded with zeros."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    every = np.ndarray(len(data) + 1, dtype=">u8", buffer=padded, strides=(1,))
+    shift = (8 * (8 - np.clip(sizes, 0, 8))).astype(np.uint64)
+    value = every[at].astype(np.uint64)
+    return np.where(shift == 64, np.uint64(0), (value >> np.minimum(shift, np.uint64(63))) << np.minimum(shift, np.uint64(63)))
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the bytes of each span; spans must be ascending and disjoint.
+    """A 64-bit hash of the bytes of each span; equal spans have equal hashes wherever they stand.
 
-    A polynomial over the bytes, taken as a difference of running sums and
-    spread by ``mix``; equal spans have equal hashes wherever they stand.
+    Eight bytes at a time are mixed with their place in the span before they
+    are added up, so no pattern of bytes makes two texts collide.
     """
-    out = np.zeros(len(starts), dtype=np.uint64)
-    at = 0
-    while at < len(starts):
-        base = starts[at]
-        to = max(at + 1, int(np.searchsorted(ends, base + CHUNK_BYTES, side="right")))
-        part = data[base : ends[to - 1]]
-        sums = np.zeros(len(part) + 1, dtype=np.uint64)
-        np.cumsum(_BYTE_VALUE[part] * _power_table(_BASE, len(part))[: len(part)], out=sums[1:])
-        s, e = starts[at:to] - base, ends[at:to] - base
-        value = (sums[e] - sums[s]) * _power_table(_INVERSE, len(part) + 1)[s]
-        out[at:to] = mix(value + (e - s).astype(np.uint64))
-        at = to
-    return out
+    lengths = ends - starts
+    out = mix(lengths)
+    if not len(data):
+        return mix(out)
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    every = np.ndarray(len(data) + 1, dtype="<u8", buffer=padded, strides=(1,))
+    active, turn = np.flatnonzero(lengths > 0), 0
+    while len(active) > 64:  # all spans' first eight bytes, then the next of those that have more
+        left = lengths[active] - 8 * turn
+        shift = (8 * (8 - np.minimum(left, 8))).astype(np.uint64)
+        value = (every[starts[active] + 8 * turn] << shift) >> shift
+        out[active] += mix(value ^ mix(np.array([turn])))
+        active, turn = active[left > 8], turn + 1
+    for k in active:  # a few long ones, each at once
+        n = int(lengths[k]) - 8 * turn
+        value = every[starts[k] + 8 * turn : ends[k] : 8].copy()
+        if n % 8:
+            shift = np.uint64(8 * (8 - n % 8))
+            value[-1] = (value[-1] << shift) >> shift
+        out[k : k + 1] += mix(value ^ mix(np.arange(turn, turn + len(value)))).sum(dtype=np.uint64)
+    return mix(out)
 
 
 def words_of(texts: Texts, hashes: bool = True) -> Words:
@@ -170,6 +171,19 @@ def gather(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndar
     return flat[np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1])]
 
 
+def packed(values: np.ndarray) -> bytes:
+    """Numbers compressed byte by byte: all first bytes, all second ones and so on, as the higher ones hardly vary."""
+    planes = values.view(np.uint8).reshape(len(values), values.itemsize).T
+    packer = zlib.compressobj(1, zlib.DEFLATED, strategy=zlib.Z_RLE)
+    return packer.compress(planes.tobytes()) + packer.flush()
+
+
+def unpacked(data: bytes, dtype: type) -> np.ndarray:
+    """The numbers that ``packed`` compressed."""
+    planes = np.frombuffer(zlib.decompress(data), dtype=np.uint8).reshape(np.dtype(dtype).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(dtype).ravel()
+
+
 def batches_of(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Arrow batches of ``schema`` from dictionaries of columns."""
     for columns in rows:
