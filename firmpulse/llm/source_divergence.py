@@ -27,7 +27,7 @@ from firmpulse.llm.text import Texts, eights, gather, texts_of
 LEAST_DOCUMENTS = 30
 SMOOTHING = 5
 TOP_TERMS = 50
-_RUN_BYTES = 1 << 24
+_RUN_BYTES = 1 << 23
 _SLICES = 16  # after so many rounds of eight bytes, what is left is compared whole
 _BLOCK_CELLS = 1 << 20
 _LETTER = np.zeros(256, dtype=bool)
@@ -178,9 +178,13 @@ def source_divergence(docs: DataFrame, text_column: str = "text", lang_column: s
         names.append(row["source"])
         total.append(row["n"] + row["smooth"])
 
-    spark = docs.sparkSession
-    rows = [(lang, name, total) for lang, (names, totals_) in sources.items() for name, total in zip(names, totals_)]
-    groups = spark.createDataFrame(rows, "lang string, source string, total long")
+    # A language's total: its sources' occurrences, smoothed once.
+    n_terms = {row["lang"]: row["n_terms"] for row in sizes.collect()}
+    rows = []
+    for lang, (names, of_sources) in sources.items():
+        smooth = n_terms.get(lang, 0) * SMOOTHING
+        rows += [(lang, name, total, sum(of_sources) - (len(names) - 1) * smooth) for name, total in zip(names, of_sources)]
+    groups = F.broadcast(docs.sparkSession.createDataFrame(rows, "lang string, source string, total long, lang_total long"))
     pairs = groups.select("lang", "source").join(groups.select("lang", F.col("source").alias("item")), "lang").where(F.col("source") != F.col("item"))
     differences = compare_sources(kept, sources).groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
     pairs = pairs.join(differences, ["lang", "source", "item"], "left").select("lang", "source", F.lit("pair").alias("part"), "item", F.coalesce("value", F.lit(0)).alias("value"))
@@ -188,12 +192,8 @@ def source_divergence(docs: DataFrame, text_column: str = "text", lang_column: s
     def share(count: str, total: str) -> F.Column:
         return F.expr(f"1 + (cast({count} + {SMOOTHING} as decimal(20, 0)) * 1000000000) div {total}")
 
-    # A language's total: its sources' occurrences, smoothed once.
-    by_lang = kept.select("lang", "term", F.aggregate("found", F.lit(0).cast("long"), lambda s, c: s + c["n"]).alias("lang_n"), "found")
-    smooth = groups.groupBy("lang").agg(F.sum("total").alias("all_totals"), F.count(F.lit(1)).alias("n_sources"))
-    lang_totals = smooth.join(sizes, "lang").select("lang", (F.col("all_totals") - (F.col("n_sources") - 1) * F.col("n_terms") * SMOOTHING).alias("lang_total"))
-    standing = by_lang.select("lang", "term", "lang_n", F.explode("found").alias("cell")).select("lang", "term", "lang_n", "cell.source", "cell.n")
-    standing = standing.join(lang_totals, "lang").join(groups, ["lang", "source"])
+    standing = kept.select("lang", "term", F.aggregate("found", F.lit(0).cast("long"), lambda s, c: s + c["n"]).alias("lang_n"), F.explode("found").alias("cell"))
+    standing = standing.select("lang", "term", "lang_n", "cell.source", "cell.n").join(groups, ["lang", "source"])
     standing = standing.select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), (share("n", "total") - share("lang_n", "lang_total")).alias("value"))
     order = Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item")
     top = standing.where("value > 0").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= TOP_TERMS)
