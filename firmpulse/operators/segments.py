@@ -116,6 +116,14 @@ def tier_bounds_by_title(ue: DataFrame, stg_users: DataFrame) -> DataFrame:
     return _quartile_rows(active, ["title"], approx=False, accuracy=0)
 
 
+def tier_bounds_by_seat_role(ue: DataFrame, stg_roster: DataFrame) -> DataFrame:
+    """Quartiles per role of the seat that decides a user's firm; a NULL role is a group of its own."""
+    from firmpulse.operators.seats import seat_roles
+
+    active = ue.where(F.col("cnt_total_queries") > 0).join(seat_roles(stg_roster), "user_id")
+    return _quartile_rows(active, ["seat_role"], approx=False, accuracy=0)
+
+
 # Firm headcount segments: lower bounds of each segment, smallest first.
 FIRM_SIZE_SEGMENTS = ((1, "1-49"), (50, "50-199"), (200, "200-999"), (1000, "1000+"))
 

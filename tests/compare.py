@@ -21,6 +21,8 @@ def _norm(v):
         return round(v, 9) + 0.0
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
+    if isinstance(v, list):
+        return tuple(v)
     return v
 
 
