@@ -1,8 +1,15 @@
-"""Labelled documents for fitting small classifiers on the driver."""
+"""Labelled documents, and fitting small models on them in a task.
+
+A sample is bounded by the caller's parameters. It goes to one task, which
+trains and returns the model, so the driver holds neither texts nor the memory
+that training takes, and a lost executor costs a retry.
+"""
 
 from __future__ import annotations
 
-import numpy as np
+import pickle
+from collections.abc import Callable, Iterator
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,16 +53,27 @@ def spread_passages(text: Column, max_chars: int) -> Column:
 
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, label: str, rows: int, max_chars: int, id_column: str = "doc_id", text_column: str = "text"
-) -> tuple[pa.ChunkedArray, np.ndarray]:
-    """Texts and 0/1 labels of at most ``rows`` labelled documents outside the held-out part.
+) -> DataFrame:
+    """``key, label, text`` of at most ``rows`` labelled documents outside the held-out part.
 
     The ids are chosen from ``labels`` alone and, as their number is bounded,
     sent to every task, so no other text moves. Of a text longer than
-    ``max_chars`` evenly spread passages are taken; the driver holds ``rows *
+    ``max_chars`` evenly spread passages are taken: the sample has ``rows *
     max_chars`` characters at most. Of several texts under one id one is taken.
     """
     chosen = F.broadcast(sampled_labels(labels, label, rows, id_column))
     texts = docs.select(F.col(id_column).alias("doc_key"), F.col(text_column).alias("text")).where(F.length("text") > 0)
     found = texts.join(chosen, F.col("doc_key") == F.col("key")).select("key", "label", spread_passages(F.col("text"), max_chars).alias("text"))
-    table = found.groupBy("key", "label").agg(F.min("text").alias("text")).orderBy("key", "label").select("label", "text").toArrow()
-    return table["text"], table["label"].to_numpy()
+    return found.groupBy("key", "label").agg(F.min("text").alias("text"))
+
+
+def fit_in_task(sample: DataFrame, fit: Callable[[pa.Table], object]) -> object:
+    """``fit`` applied to all rows of a bounded ``sample``, in the order of its columns, by a single task."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = list(batches)
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(fit(pa.Table.from_batches(found)))], pa.binary())], names=["model"])
+
+    row = sample.repartition(1).sortWithinPartitions(*sample.columns).mapInArrow(run, "model binary").first()
+    return pickle.loads(row["model"]) if row else fit(sample.limit(0).toArrow())

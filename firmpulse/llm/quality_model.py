@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from firmpulse.llm.labels import labelled_sample
+from firmpulse.llm.labels import fit_in_task, labelled_sample
 from firmpulse.llm.scoring import score_texts
 from firmpulse.llm.text import Texts, mix, span_hashes, texts_of, words_of
 
@@ -190,9 +190,12 @@ def fit_quality(
     Labels of the held-out part are never read.
     """
     vectors = fit_word_vectors(docs)
-    texts, known = labelled_sample(docs, labels, "quality", rows, max_chars)
-    pooled = [pool(t, vectors) for t in texts_of(texts, _RUN_BYTES)] if len(known) else []
-    return vectors, train(np.concatenate([np.zeros((0, 2 * DIMENSIONS + 1), np.float32), *pooled]), known)
+
+    def fit(table: pa.Table) -> QualityModel:
+        pooled = [pool(t, vectors) for t in texts_of(table["text"], _RUN_BYTES)]
+        return train(np.concatenate([np.zeros((0, 2 * DIMENSIONS + 1), np.float32), *pooled]), table["label"].to_numpy())
+
+    return vectors, fit_in_task(labelled_sample(docs, labels, "quality", rows, max_chars), fit)
 
 
 def score_quality(

@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from firmpulse.llm.labels import labelled_sample
+from firmpulse.llm.labels import fit_in_task, labelled_sample
 from firmpulse.llm.scoring import score_texts
 from firmpulse.llm.text import Texts, Words, gather, mix, per_document, texts_of, words_of
 
@@ -35,7 +35,7 @@ TOXIC_SHARE = 0.4
 SPARSITY = 0.1  # share of the strongest n-gram's first gradient that others must exceed to get a vector
 _RUN_BYTES = 1 << 21
 _WORDS_AT_ONCE = 1 << 13
-_DOCS_AT_ONCE = 200
+_DOCS_AT_ONCE = 40
 
 
 def distinct_words(texts: Texts, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -175,7 +175,8 @@ def train(texts: pa.Array | pa.ChunkedArray, labels: np.ndarray, dimensions: int
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS, max_chars: int = SAMPLE_CHARS) -> ToxicityModel:
     """Train on at most ``rows`` labelled documents (column ``toxic``) outside the held-out part."""
-    return train(*labelled_sample(docs, labels, "toxic", rows, max_chars))
+    sample = labelled_sample(docs, labels, "toxic", rows, max_chars)
+    return fit_in_task(sample, lambda table: train(table["text"], table["label"].to_numpy()))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: Sequence[str] = ("doc_id",), text_column: str = "text") -> DataFrame:
