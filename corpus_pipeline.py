@@ -3,6 +3,10 @@
 ``STAGES`` run in order; each takes what its predecessor kept, written to
 storage in between. Toxic documents go, then documents of poor quality, then
 all but one of each group of near-duplicates; what remains is packed.
+
+Null and empty texts are neither toxic nor copies; the quality model gives them
+all one score, so they stay or go together. Rows that repeat an id and its text
+are kept or dropped together. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ from pyspark.sql import functions as F
 from firmpulse.llm.near_documents import near_documents
 from firmpulse.llm.packing import pack_documents
 from firmpulse.llm.quality_model import fit_quality, score_quality
+from firmpulse.llm.removal import drop_rows
 from firmpulse.llm.storage import use_checkpoints
 from firmpulse.llm.toxicity import fit_toxicity, score_toxicity
 from firmpulse.llm.vocabulary import tokenizer_file
@@ -41,8 +46,7 @@ def remove_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each group of near-duplicates, and every document that has none."""
-    copies = near_documents(docs).where(~F.col("kept")).select(F.col("doc_id").alias("copy_id"))
-    return docs.join(copies, F.col("doc_id") == F.col("copy_id"), "left_anti")
+    return drop_rows(docs, near_documents(docs).where(~F.col("kept")).select("doc_id").checkpoint())
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
