@@ -1,4 +1,4 @@
--- with: firm_profile, firm_lifetime_usage, firm_snapshot
+-- with: firm_profile, firm_lifetime_usage, firm_months
 SELECT p.firm_id, p.firm_size, p.arr_in_thousands_usd, p.created_date, p.tenure_months,
        l.cnt_users, l.cnt_queries, l.cnt_assistant_queries, l.cnt_vault_queries, l.cnt_workflow_queries,
        l.avg_queries_per_user,
@@ -11,4 +11,4 @@ SELECT p.firm_id, p.firm_size, p.arr_in_thousands_usd, p.created_date, p.tenure_
        s.num_high_query_volume_users, s.num_very_high_query_volume_users
 FROM firm_profile p
 LEFT JOIN firm_lifetime_usage l ON l.firm_id = p.firm_id
-LEFT JOIN firm_snapshot s ON s.firm_id = p.firm_id
+LEFT JOIN (SELECT * FROM firm_months WHERE latest_complete_month < DATE '2024-06-01' QUALIFY latest_complete_month = max(latest_complete_month) OVER (PARTITION BY firm_id)) s ON s.firm_id = p.firm_id
