@@ -29,7 +29,8 @@ TEXT_WEIGHT = 1 / 3  # neighbouring trigrams share two characters
 MAX_TEXT_EVIDENCE = 25.0  # most that the text may say for one language over another, in nats
 SMOOTHING = 1.0
 PRIOR_PAGES = 20.0  # pages that a host or domain needs to outweigh what stands above it
-_MARKUP = re.compile(rb"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&#?\w+;")
+_MARKUP = re.compile(rb"(?i)<(script|style)\b|<!--|<|&#?\w+;")
+_CLOSING = {b"script": re.compile(rb"(?i)</script\s*>"), b"style": re.compile(rb"(?i)</style\s*>"), b"<!--": re.compile(rb"-->"), b"<": re.compile(rb">")}
 
 
 def _trigrams(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -87,14 +88,34 @@ def fit_text_model(docs: DataFrame, text_column: str = "text", language_column:
 
 
 def visible_text(html: bytes) -> bytes:
-    """The page without scripts, styles, comments, tags and entities."""
-    return _MARKUP.sub(b" ", html)
+    """The page without scripts, styles, comments, tags and entities.
+
+    One pass: an end that is missing once is missing for the rest of the page,
+    so a page full of tags that never close isn't searched again for each. What
+    never closes is a mere tag, and without any ``>`` ordinary text.
+    """
+    parts, kept, at, missing = [], 0, 0, set()
+    while found := _MARKUP.search(html, at):
+        at = found.end()
+        kind = (found[1] or found[0]).lower()
+        if not kind.startswith(b"&"):
+            for name, start in ((kind, found.end()), (b"<", found.start() + 1)):
+                end = None if name in missing else _CLOSING[name].search(html, start)
+                if end:
+                    at = end.end()
+                    break
+                missing.add(name)
+            else:
+                continue
+        parts.append(html[kept : found.start()])
+        kept = at
+    return b" ".join([*parts, html[kept:]])
 
 
 def text_evidence(pages: DataFrame, model: TextModel, id_column: str, html_column: str, url_column: str) -> DataFrame:
     """Per page: ``id``, ``url``, declared language and the text's probabilities ``p`` (array)."""
     pages = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"), F.col(html_column).alias("html"))
-    declared = F.lower(F.regexp_extract("html", r"(?i)<html\b[^>]*?\blang\s*=\s*[\"']?([a-z]+)", 1))
+    declared = F.lower(F.regexp_extract("html", r"(?i)<html\b[^<>]*?\blang\s*=\s*[\"']?([a-z]+)", 1))
     pages = pages.select("id", "url", declared.alias("declared"), "html")
     schema = T.StructType([*pages.schema[:3], T.StructField("p", T.ArrayType(T.DoubleType(), False), False)])
     width = len(model.languages)

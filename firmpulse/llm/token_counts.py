@@ -3,9 +3,11 @@
 A tokenizer's encoding of one huge text needs many times its size in memory.
 Such a text is encoded in chunks that overlap. Both encodings of an overlap
 carry character offsets, and they are spliced where both start a token right
-after ASCII white space: there the tokenizer's own pre-splitting cuts, whatever
-came before, so from that place on both agree. An overlap without such a place
-is widened, in the end to the whole rest of the text.
+after ASCII white space or where punctuation follows a letter: there the
+tokenizer's own pre-splitting cuts, whatever came before, so from that place on
+both agree. An overlap without such a place is widened. If the whole chunk has
+none, it is encoded anew at several times its length, so that even a text without any
+cut costs a few times its own encoding.
 
 Ordinary documents are counted word by word with a memory of words seen, as
 the same cut makes a text's count the sum of its words' counts.
@@ -14,6 +16,7 @@ the same cut makes a text's count the sum of its words' counts.
 from __future__ import annotations
 
 import functools
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,10 +34,12 @@ _CUT_AFTER = " \t\n\r"
 _RUN_BYTES = 1 << 22
 
 
-def splice_point(text: str, low: int, high: int, left: set[int], right: set[int]) -> int | None:
-    """The last place in ``[low, high)`` after white space where both encodings start a token."""
-    for at in range(high - 1, low, -1):
-        if text[at - 1] in _CUT_AFTER and at in left and at in right:
+def splice_point(text: str, low: int, high: int, left: np.ndarray, right: np.ndarray) -> int | None:
+    """The last sure cut in ``(low, high)`` where both encodings start a token."""
+    both = np.intersect1d(left[(left > low) & (left < high)], right[(right > low) & (right < high)])
+    for at in both[::-1].tolist():
+        before = text[at - 1]
+        if before in _CUT_AFTER or (before.isalpha() and unicodedata.category(text[at])[0] == "P"):
             return at
     return None
 
@@ -55,10 +60,11 @@ def count_huge(tokenizer, text: str, chunk: int = CHUNK_CHARS, overlap: int = OV
             start = max(low, high - wide)
             end = min(len(text), high + chunk)
             right = encode(start, end)
-            splice = splice_point(text, max(start, keep_from), high, set(left.tolist()), set(right.tolist()))
-            if splice is None and start == low:  # the chunks share no cut at all: take them as one
-                splice, end, right = keep_from, end, encode(low, end)
-            wide *= 4
+            splice = splice_point(text, max(start, keep_from), high, left, right)
+            if splice is None and start == low:  # the chunks share no cut at all: take them as one, and longer
+                end = min(len(text), high + max(chunk, 3 * (high - low)))
+                splice, right = keep_from, encode(low, end)
+            wide *= 64
         total += int(((left >= keep_from) & (left < splice)).sum())
         keep_from, low, high, left = splice, start, end, right
     return total + int((left >= keep_from).sum())
