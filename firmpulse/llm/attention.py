@@ -116,16 +116,25 @@ def _classes(ids: np.ndarray, begins: np.ndarray, seed: int) -> tuple[np.ndarray
     return out, np.log(mass / np.bincount(out, mass, minlength=2 * CLASSES)[out]).astype(np.float32)
 
 
-def train(ids: np.ndarray, first: np.ndarray, begins: np.ndarray, epochs: int = 2, seed: int = 11) -> AttentionModel:
-    """Fit the model on texts laid out as in ``windows_of``; ``begins`` tells which ids begin a word."""
+def train(
+    ids: np.ndarray, first: np.ndarray, begins: np.ndarray, epochs: int = 2, seed: int = 11, start: AttentionModel | None = None, rate: float = 0.005
+) -> AttentionModel:
+    """Fit the model on texts laid out as in ``windows_of``; ``begins`` tells which ids begin a word.
+
+    With ``start``, a copy of that model is trained further and keeps its classes.
+    """
     rng = np.random.default_rng(seed)
     shapes = {"embed": (len(begins), WIDTH), "place": (WINDOW, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH)}
     shapes |= {"value": (WIDTH, WIDTH), "hidden": (2 * WIDTH, 2 * WIDTH), "out": (2 * WIDTH, 2 * CLASSES + 1)}
     p = {k: rng.normal(0, s[0] ** -0.5 if k not in ("embed", "place") else 0.3, s).astype(np.float32) for k, s in shapes.items()}
     p["bias"] = np.zeros(2 * CLASSES + 1, np.float32)
-    if len(ids) < 2:
+    if start is not None:
+        p = {k: v.copy() for k, v in start.parameters.items()}
+        model = AttentionModel(p, start.class_of, start.share)
+    elif len(ids) < 2:
         return AttentionModel(p, np.where(begins, 0, CLASSES), np.full(len(begins), -np.log(len(begins)), np.float32))
-    model = AttentionModel(p, *_classes(ids, begins, seed))
+    else:
+        model = AttentionModel(p, *_classes(ids, begins, seed))
     inputs, target, score = windows_of(ids, first)
     moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in p.items()}
     step, scale = 0, np.float32(WIDTH**-0.5)
@@ -162,5 +171,5 @@ def train(ids: np.ndarray, first: np.ndarray, begins: np.ndarray, epochs: int =
                 mean[rows_of] += 0.1 * (g - mean[rows_of])
                 square[rows_of] += 0.01 * (g**2 - square[rows_of])
                 fade = (1 - 0.9**step, 1 - 0.99**step)
-                p[k][rows_of] -= 0.005 * (mean[rows_of] / fade[0]) / (np.sqrt(square[rows_of] / fade[1]) + 1e-7)
+                p[k][rows_of] -= rate * (mean[rows_of] / fade[0]) / (np.sqrt(square[rows_of] / fade[1]) + 1e-7)
     return model

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from firmpulse.llm.labels import fit_in_task, labelled_sample
-from firmpulse.llm.scoring import score_texts
+from firmpulse.llm.scoring import score_texts, sum_tables
 from firmpulse.llm.text import Texts, mix, span_hashes, texts_of, words_of
 
 SAMPLE_ROWS = 6000
@@ -86,21 +86,7 @@ def fit_word_vectors(docs: DataFrame, text_column: str = "text") -> np.ndarray:
         parts = total.reshape(_SLICES, -1).astype(np.float32)
         yield pa.RecordBatch.from_arrays([pa.array(range(_SLICES), pa.int32()), pa.array([p.tobytes() for p in parts])], names=["part", "sums"])
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for part, sums in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                totals[part] = totals.get(part, 0) + np.frombuffer(sums, dtype=np.float32).astype(float)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(totals), pa.int32()), pa.array([t.astype(np.float32).tobytes() for t in totals.values()], pa.binary())],
-            names=["part", "sums"],
-        )
-
-    schema = "part int, sums binary"
-    summed = docs.select(text_column).mapInArrow(run, schema).repartition(_SLICES, "part").mapInArrow(add, schema)
-    table = np.zeros((_SLICES, 2 * TERMS * DIMENSIONS // _SLICES), dtype=np.float32)
-    for row in summed.collect():
-        table[row["part"]] = np.frombuffer(row["sums"], dtype=np.float32)
+    table = sum_tables(docs.select(text_column).mapInArrow(run, "part int, sums binary"), 2 * TERMS * DIMENSIONS, _SLICES)
     vectors = table.reshape(2 * TERMS, DIMENSIONS)
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 

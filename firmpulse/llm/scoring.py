@@ -1,4 +1,4 @@
-"""Scoring whole texts with a model held by every task."""
+"""Scoring whole texts with a model held by every task, and adding up what tasks learned."""
 
 from __future__ import annotations
 
@@ -29,3 +29,24 @@ def score_texts(
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate([np.zeros(0), *scores]))], names=schema.names)
 
     return docs.mapInArrow(run, schema)
+
+
+def sum_tables(tables: DataFrame, size: int, parts: int) -> np.ndarray:
+    """Element-wise sum of the tasks' tables of ``size`` 32-bit floats, each given as ``part`` and ``sums`` in ``parts`` equal parts.
+
+    The parts are added up in parallel; only the total, which has the same size
+    for any input, comes to the driver.
+    """
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, sums in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                totals[part] = totals.get(part, 0) + np.frombuffer(sums, dtype=np.float32).astype(float)
+        columns = [pa.array(list(totals), pa.int32()), pa.array([t.astype(np.float32).tobytes() for t in totals.values()], pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, names=["part", "sums"])
+
+    out = np.zeros((parts, size // parts), dtype=np.float32)
+    for row in tables.repartition(parts, "part").mapInArrow(add, "part int, sums binary").collect():
+        out[row["part"]] = np.frombuffer(row["sums"], dtype=np.float32)
+    return out.ravel()
