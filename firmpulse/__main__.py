@@ -12,7 +12,7 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from firmpulse.jobs import analytics, marts, streams
+from firmpulse.jobs import accounts, analytics, marts, streams
 
 _HIDDEN = {"engagement_panel", "job_dir"}
 
@@ -20,7 +20,7 @@ _HIDDEN = {"engagement_panel", "job_dir"}
 def available_jobs() -> dict:
     """Every public job of the job modules, by name."""
     jobs = {}
-    for mod in (marts, analytics, streams):
+    for mod in (marts, analytics, accounts, streams):
         for name, fn in inspect.getmembers(mod, inspect.isfunction):
             if not name.startswith("_") and fn.__module__ == mod.__name__ and name not in _HIDDEN:
                 jobs[name] = fn
