@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from firmpulse.llm.components import components
 from firmpulse.llm.storage import use_checkpoints
+from firmpulse.llm.text import mix
 
 SAMPLE_ROWS = 40_000  # vectors from which centroids are learned
 CELL_ROWS = 2000
@@ -168,7 +169,8 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, id_column: str = "
 
     # Two hashes name a vector where the vector itself would have to travel.
     names = [F.xxhash64("vector").alias("name_a"), F.xxhash64(F.lit(1), "vector").alias("name_b")]
-    merged = usable.groupBy("vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")).select("vector", "id", "copies", *names)
+    merged = usable.groupBy("vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"))
+    merged = merged.select("vector", "id", "copies", *[F.when(F.col("copies") > 1, name).alias(f"name_{k}") for k, name in zip("ab", names)])
     dealt = T.StructType.fromDDL("width int, cell int, low int, high int, side int, other int, home boolean, copies long, name_a long, name_b long, raw binary")
     dealt.add(T.StructField("id", id_type))
 
@@ -186,7 +188,8 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, id_column: str = "
                 other = np.concatenate([second, home[second >= 0]])
                 is_home = np.arange(len(row)) < len(at)
                 times = blocks[cell]
-                own = np.repeat(batch.column(3).to_numpy()[at][row] % times, times)
+                spread = (mix(units.view(np.uint64).sum(1)) >> np.uint64(1)).astype(np.int64)  # like vectors fall into different blocks
+                own = np.repeat(spread[row] % times, times)
                 partner = np.arange(len(own)) - np.repeat(np.cumsum(times) - times, times)
                 row, cell, other, is_home = (np.repeat(x, times) for x in (row, cell, other, is_home))
                 source = pa.array(at[row])
