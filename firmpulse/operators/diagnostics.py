@@ -11,25 +11,29 @@ the events.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmpulse.operators.engagement import distinct_users, event_firms, user_firm_membership
+from firmpulse.operators.engagement import latest_firm_struct, of_known_users, user_firm_membership
 
 
 def user_firm_moves(stg_users: DataFrame, stg_events: DataFrame) -> DataFrame:
-    """Users whose events name two or more firms, with first and latest firm."""
+    """Users whose events name two or more firms, with first and latest firm.
+
+    Events are read once and reduced to one row per user and firm; both firms
+    are picked there. Ties at an instant go to the greatest firm id as text.
+    """
     dated = stg_events.where(F.col("created").isNotNull() & F.col("firm_id").isNotNull() & F.col("user_id").isNotNull())
     spans = dated.groupBy("user_id", "firm_id").agg(F.min("created").alias("first_at"), F.max("created").alias("last_at"))
-    known = spans.join(distinct_users(stg_users), "user_id", "left_semi")
-    w = Window.partitionBy("user_id").orderBy(F.col("first_at").asc(), F.col("firm_id").desc())
-    firsts = known.select("user_id", "firm_id", F.row_number().over(w).alias("rn")).where("rn = 1")
-    counts = known.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_firms")).where(F.col("n_firms") >= 2)
-    latest = event_firms(stg_events).withColumnRenamed("firm_id", "latest_firm_id")
-    return (
-        counts.join(firsts.select("user_id", F.col("firm_id").alias("first_firm_id")), "user_id")
-        .join(latest, "user_id", "left")
-        .select("user_id", "n_firms", "first_firm_id", "latest_firm_id")
+    # The longer before a fixed instant, the earlier; so the maximum is the first firm, and ties go the same way as for the latest.
+    before = F.to_timestamp_ntz(F.lit("2000-01-01 00:00:00")) - F.col("first_at")
+    per_user = spans.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n_firms"),
+        F.max(F.struct(before.alias("before"), "firm_id")).alias("first"),
+        F.max(latest_firm_struct(F.col("last_at"), F.col("firm_id"))).alias("latest"),
+    )
+    return of_known_users(per_user.where("n_firms >= 2"), stg_users).select(
+        "user_id", "n_firms", F.col("first.firm_id").alias("first_firm_id"), F.col("latest.firm_id").alias("latest_firm_id")
     )
 
 

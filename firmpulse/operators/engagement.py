@@ -84,6 +84,16 @@ def distinct_users(stg_users: DataFrame) -> DataFrame:
     return stg_users.where(F.col("user_id").isNotNull()).select("user_id").distinct()
 
 
+def of_known_users(rows: DataFrame, stg_users: DataFrame) -> DataFrame:
+    """The rows whose ``user_id`` is in users.
+
+    An inner join with the distinct ids, not a semi join: Spark moves a semi
+    join below an aggregate, and then shuffles and sorts all events instead of
+    the few aggregated rows.
+    """
+    return rows.join(distinct_users(stg_users), "user_id")
+
+
 def user_firm_last_seen(stg_events: DataFrame) -> DataFrame:
     """Per (user_id, firm_id) named by dated events: the latest event time ``last_at``.
 

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from firmpulse.jobs import marts
+from firmpulse.jobs import analytics, marts
 
 MARTS = ["user_engagement", "firm_usage_summary", "cohort_retention", "source_quality_report"]
 
@@ -41,3 +41,20 @@ def test_scan_reads_only_needed_columns(spark, data_root):
     df.write.format("noop").mode("overwrite").save()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<created:timestamp_ntz>" in plan or "struct<created:timestamp_ntz>" in plan
+
+
+@pytest.mark.parametrize("job", [analytics.user_firm_moves])
+def test_events_are_aggregated_before_any_join(spark, data_root, job):
+    lines = job(spark, os.path.join(data_root, "sf0.01"))._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    scans = [i for i, line in enumerate(lines) if "loaded_at" in line and "Relation" in line]
+    assert scans
+    for i in scans:
+        # The operators that take this scan's rows, from the nearest on.
+        above, level = [], depth(lines[i])
+        for line in reversed(lines[:i]):
+            if depth(line) < level:
+                above.append(line.lstrip(" :+-").split(" ")[0])
+                level = depth(line)
+        assert "Aggregate" in above, above
+        assert "Join" not in above[: above.index("Aggregate")], above
