@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmpulse.functions import ratio_half_up
-from firmpulse.operators.engagement import EVENT_TYPES, activity_state, distinct_users
+from firmpulse.operators.engagement import EVENT_TYPES, activity_state, of_known_users
 from firmpulse.sources.tables import work_root
 
 
@@ -20,7 +20,7 @@ def core_action_retention(stg_users: DataFrame, stg_events: DataFrame, month_lis
     skipped. Every user counts once under each type. Only active user-months are
     read: users who fell silent are known from the number that started.
     """
-    state = activity_state(stg_events, event_types).join(distinct_users(stg_users), "user_id", "left_semi")
+    state = of_known_users(activity_state(stg_events, event_types), stg_users)
     used = [F.col(f"n_type_{t.lower()}") > 0 for t in event_types]
     per_user = state.groupBy("user_id").agg(F.min(F.struct("month", F.array(*used).alias("used"))).alias("first"), F.collect_list("month").alias("active"))
     place = F.array_position("months", F.col("first.month"))
@@ -50,7 +50,7 @@ def query_type_adoption_paths(stg_users: DataFrame, stg_events: DataFrame, least
     """
     work_root(stg_events.sparkSession)
     first = stg_events.where(F.col("created").isNotNull() & F.col("event_type").isNotNull() & F.col("user_id").isNotNull())
-    first = first.groupBy("user_id", "event_type").agg(F.min("created").alias("at")).join(distinct_users(stg_users), "user_id", "left_semi")
+    first = of_known_users(first.groupBy("user_id", "event_type").agg(F.min("created").alias("at")), stg_users)
     steps = first.groupBy("user_id", "at").agg(F.sort_array(F.collect_list("event_type")).alias("types"))
     sequences = steps.groupBy("user_id").agg(F.array_sort(F.collect_list(F.struct("at", "types"))).alias("steps")).select(F.col("steps.types").alias("sequence")).checkpoint()
     n_users, longest = sequences.agg(F.count(F.lit(1)), F.coalesce(F.max(F.aggregate("sequence", F.lit(0), lambda n, s: n + F.size(s))), F.lit(1))).first()

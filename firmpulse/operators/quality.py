@@ -56,10 +56,12 @@ def orphan_values(child: DataFrame, column: str, parent: DataFrame, field: str)
     """Distinct non-NULL child values matching no parent value, with their row counts.
 
     Columns ``value, n_rows``. The child is pre-aggregated per value before
-    the anti join, which keeps skewed values from overloading one task.
+    the join, which keeps skewed values from overloading one task. It is a left
+    join, as Spark may move an anti join below the aggregate.
     """
     counts = child.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("__key")).agg(F.count(F.lit(1)).alias("n_rows"))
-    return counts.join(_parent_keys(parent, field), "__key", "left_anti").withColumnRenamed("__key", "value")
+    parents = _parent_keys(parent, field).withColumn("__known", F.lit(True))
+    return counts.join(parents, "__key", "left").where(F.col("__known").isNull()).select(F.col("__key").alias("value"), "n_rows")
 
 
 def check_relationships(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:

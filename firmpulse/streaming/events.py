@@ -197,9 +197,9 @@ def quality_monitor_stream(stream: DataFrame, users: DataFrame, firms: DataFrame
     def failures(batch: DataFrame) -> DataFrame:
         """Failures in one micro-batch; ids are counted before they meet the parents, so no id is a hot key."""
         nulls = batch.agg(*[F.count_if(F.col(c).isNull()).alias(f"not_null__{c}") for c in EVENT_REQUIRED])
-        for column, parents, key in (("firm_id", firm_ids, "__fid"), ("user_id", user_ids, "__uid")):
+        for column, parents, key, known in (("firm_id", firm_ids, "__fid", "__firm_known"), ("user_id", user_ids, "__uid", "__user_known")):
             counts = batch.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-            orphans = counts.join(parents, F.col(column) == F.col(key), "left_anti")
+            orphans = counts.join(parents, F.col(column) == F.col(key), "left").where(F.col(known).isNull())
             total = orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n")).select("n").scalar()
             nulls = nulls.withColumn(f"relationships__{column}", total)
         return nulls

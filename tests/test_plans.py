@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from firmpulse.jobs import analytics, marts
+from firmpulse.jobs import accounts, analytics, marts
 
 MARTS = ["user_engagement", "firm_usage_summary", "cohort_retention", "source_quality_report"]
 
@@ -43,7 +43,7 @@ def test_scan_reads_only_needed_columns(spark, data_root):
     assert "ReadSchema: struct<created:timestamp_ntz>" in plan or "struct<created:timestamp_ntz>" in plan
 
 
-@pytest.mark.parametrize("job", [analytics.user_firm_moves])
+@pytest.mark.parametrize("job", [analytics.user_firm_moves, accounts.core_action_retention])
 def test_events_are_aggregated_before_any_join(spark, data_root, job):
     lines = job(spark, os.path.join(data_root, "sf0.01"))._jdf.queryExecution().optimizedPlan().toString().splitlines()
     depth = lambda line: len(line) - len(line.lstrip(" :+-"))
