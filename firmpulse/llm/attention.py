@@ -94,6 +94,12 @@ _MASK = np.tril(np.ones((WINDOW, WINDOW), np.float32))
 _KINDS = np.repeat(np.eye(2, dtype=np.float32), CLASSES, axis=1)  # which classes are of each kind
 
 
+def log_shares(count: np.ndarray, class_of: np.ndarray) -> np.ndarray:
+    """Log of each id's share in its class, by how often the ids occur."""
+    mass = count + 0.2
+    return np.log(mass / np.bincount(class_of, mass, minlength=2 * CLASSES)[class_of]).astype(np.float32)
+
+
 def _classes(ids: np.ndarray, begins: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """Class of each id by its neighbours in ``ids``, and the log of its share in that class."""
     size = len(begins)
@@ -112,8 +118,7 @@ def _classes(ids: np.ndarray, begins: np.ndarray, seed: int) -> tuple[np.ndarray
         if len(common):
             centres = spherical_kmeans(around[common], CLASSES, seed=seed)
             out[common] = (around[common] @ centres.T).argmax(1) + kind * CLASSES
-    mass = count + 0.2
-    return out, np.log(mass / np.bincount(out, mass, minlength=2 * CLASSES)[out]).astype(np.float32)
+    return out, log_shares(count, out)
 
 
 def train(

@@ -36,7 +36,6 @@ from firmpulse.llm.vocabulary import PieceCache
 HELD_OUT_PARTS = 10
 SAMPLE_ROWS = 2000  # texts of the first, small training
 SAMPLE_CHARS = 6000
-TRAIN_EVERY = 16  # whole texts of one in so many documents train the model further
 RUN_BYTES = 1 << 23
 COUNT_SHARE = 0.4  # weight of the counts in the mixture, the attention model has the rest
 _PART_BYTES = 1 << 20
@@ -95,11 +94,12 @@ def _laid_out(column: pa.Array | pa.ChunkedArray, rank_file: str) -> tuple[np.nd
 
 
 def fit_attention(docs: DataFrame, rank_file: str, id_column: str = "doc_id", text_column: str = "text") -> attention.AttentionModel:
-    """Train on documents outside the held-out part; the text trained on grows with the table.
+    """Train on the whole text of every document outside the held-out part.
 
-    A first model comes from about ``SAMPLE_ROWS`` texts. Every task then trains
-    a copy of it on the whole texts of one in ``TRAIN_EVERY`` of its documents,
-    and the copies are averaged by the number of ids each has read.
+    A first model from about ``SAMPLE_ROWS`` texts gives all tasks the same
+    start. Every task then trains a copy of it on all its documents and counts
+    their ids. The copies are averaged by the number of ids each has read, and
+    the counts give each id's share in its class.
     """
     known = docs.select(F.col(id_column).alias("key"), F.col(text_column).alias("text")).where((F.length("text") > 0) & ~held_out("key", HELD_OUT_PARTS))
     slot = F.pmod(F.xxhash64("key"), F.lit(1 << 30))
@@ -109,7 +109,8 @@ def fit_attention(docs: DataFrame, rank_file: str, id_column: str = "doc_id", te
         lambda table: attention.train(*_laid_out(table["text"], rank_file), _speller(rank_file)[1]),
     )
     names = sorted(first_model.parameters)
-    size = 1 + sum(first_model.parameters[n].size for n in names)
+    n_ids = len(first_model.class_of)
+    size = n_ids + sum(first_model.parameters[n].size for n in names)
     padded = -(-size // _SLICES) * _SLICES
 
     def further(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,20 +119,21 @@ def fit_attention(docs: DataFrame, rank_file: str, id_column: str = "doc_id", te
             for texts in texts_of(batch.column(0), _TRAIN_BYTES):
                 ids, first = _laid_out(batch.column(0).slice(texts.first, len(texts)), rank_file)
                 model = attention.train(ids, first, _speller(rank_file)[1], epochs=1, start=first_model, rate=0.002)
-                total[0] += len(ids)
-                total[1:size] += np.float32(len(ids)) * np.concatenate([model.parameters[n].ravel() for n in names])
-        if total[0]:
+                total[:n_ids] += np.bincount(ids, minlength=n_ids)
+                total[n_ids:size] += np.float32(len(ids)) * np.concatenate([model.parameters[n].ravel() for n in names])
+        if total.any():
             parts = [p.tobytes() for p in total.reshape(_SLICES, -1)]
             yield pa.RecordBatch.from_arrays([pa.array(range(_SLICES), pa.int32()), pa.array(parts)], names=["part", "sums"])
 
-    chosen = known.where(F.pmod(F.xxhash64(F.lit("train"), "key"), F.lit(TRAIN_EVERY)) == 0).select("text")
-    summed = sum_tables(chosen.mapInArrow(further, "part int, sums binary"), padded, _SLICES)
-    if not summed[0]:
+    summed = sum_tables(known.select("text").mapInArrow(further, "part int, sums binary"), padded, _SLICES)
+    counts = summed[:n_ids].astype(float)
+    if not counts.any():
         return first_model
-    at = 1
+    first_model.share = attention.log_shares(counts, first_model.class_of)
+    at = n_ids
     for name in names:
         old = first_model.parameters[name]
-        first_model.parameters[name] = (summed[at : at + old.size] / summed[0]).reshape(old.shape)
+        first_model.parameters[name] = (summed[at : at + old.size] / np.float32(counts.sum())).reshape(old.shape)
         at += old.size
     return first_model
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from firmpulse.llm import byte_encoding, language_id, language_model, near_documents, near_vectors, packing, quality_model, quality_rules
+from firmpulse.llm import attention, byte_encoding, language_id, language_model, near_documents, near_vectors, packing, quality_model, quality_rules
 from firmpulse.llm import token_counts, toxicity
 from firmpulse.llm.components import components
 from firmpulse.llm.labels import held_out
@@ -198,6 +198,17 @@ def test_language_model_beats_counts_on_held_out_texts(spark, data_root):
     assert sums["score"] > sums["base"]
 
 
+def test_language_model_learns_from_every_training_text(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "SAMPLE_ROWS", 10)
+    path = tokenizer_file("byte_bpe_50k.tiktoken")
+    texts = [f"the firm asked {i} questions about contract {i * i}" for i in range(300)]
+    model = language_model.fit_attention(rows(spark, texts), path)
+    known = [t for i, t in enumerate(texts) if zlib.crc32(str(i).encode()) % language_model.HELD_OUT_PARTS]
+    ids, _ = language_model._laid_out(pa.array(known), path)
+    expected = attention.log_shares(np.bincount(ids, minlength=len(model.class_of)), model.class_of)
+    assert np.allclose(model.share, expected, atol=1e-5)
+
+
 def test_long_unseen_words_have_finite_scores(spark):
     path = tokenizer_file("byte_bpe_50k.tiktoken")
     texts = [f"the firm asked {i} questions about the contract" for i in range(60)]
