@@ -4,7 +4,8 @@ A text is its words in lower case and one end. Two predictions of each word are
 mixed: an attention model spells it from subword ids, knowing the words before
 it, and counts tell how often it occurs in all training documents. The first
 follows the text's language and can spell words never seen; the second knows
-rare words that no sample shows.
+rare words that no sample shows. Subword ids that often stand together in a word
+are joined into one, so texts are shorter and the model sees more of them.
 
 Tasks read runs of documents, score them with the attention model and keep, per
 run, each distinct word once. Those are counted over the corpus by a grouped
@@ -38,6 +39,9 @@ SAMPLE_ROWS = 2000  # texts of the first, small training
 SAMPLE_CHARS = 6000
 RUN_BYTES = 1 << 23
 COUNT_SHARE = 0.4  # weight of the counts in the mixture, the attention model has the rest
+JOINS = 2048  # pairs of ids that get an id of their own, at most, in each round
+JOIN_ROUNDS = 4
+JOIN_COUNT = 50  # times a pair occurs in the first training's texts to get one
 _PART_BYTES = 1 << 20
 _TRAIN_BYTES = 1 << 22
 _SLICES = 64  # parts in which tasks' models are added up
@@ -46,15 +50,62 @@ _END_WORD = np.uint64(1)  # stands for the end of a text among the words' hashes
 _LN10 = float(np.log(10))
 
 
+def join_pairs(ids: np.ndarray, joins: tuple[bytes, ...], first_new: int) -> np.ndarray:
+    """``ids`` with neighbours put together that ``joins`` lists, round by round; new ids count on from ``first_new``."""
+    for listed in joins:
+        pairs = np.frombuffer(listed, np.int64)
+        here = (ids[:-1] << 32) | ids[1:]
+        at = np.minimum(np.searchsorted(pairs, here), len(pairs) - 1)
+        hit = pairs[at] == here
+        # Of pairs that overlap, every second one counts from the left.
+        place = np.arange(len(hit))
+        before = np.maximum.accumulate(np.where(hit, -1, place)) if len(hit) else place
+        chosen = np.flatnonzero(hit & ((place - before) % 2 == 1))
+        ids = ids.copy()
+        ids[chosen] = first_new + at[chosen]
+        ids = np.delete(ids, chosen + 1)
+        first_new += len(pairs)
+    return ids
+
+
+def common_pairs(ids: np.ndarray, begins: np.ndarray) -> tuple[bytes, ...]:
+    """The pairs within words worth an id of their own, as they are common in ``ids``; later rounds join what earlier ones made."""
+    joins: list[bytes] = []
+    begins = begins[:-1]  # without the end, which is like a word's begin here: nothing is joined to what stands before it
+    ids = np.where(ids == len(begins), np.argmax(begins), ids)
+    for _ in range(JOIN_ROUNDS):
+        here = ((ids[:-1] << 32) | ids[1:])[~begins[ids[1:]]]
+        pairs, count = np.unique(here, return_counts=True)
+        common = np.flatnonzero(count >= JOIN_COUNT)
+        common = np.sort(common[np.argsort(-count[common], kind="stable")[:JOINS]])
+        if not len(common):
+            break
+        joins.append(pairs[common].tobytes())
+        ids = join_pairs(ids, (joins[-1],), len(begins))
+        begins = np.concatenate([begins, begins[pairs[common] >> 32]])
+    return tuple(joins)
+
+
 @functools.lru_cache(maxsize=4)
-def _speller(rank_file: str) -> tuple[PieceCache, np.ndarray]:
+def _speller(rank_file: str, joins: tuple[bytes, ...] = ()) -> tuple[PieceCache, np.ndarray]:
     """Subword ids of words, each with the space before it, and which ids begin a word; the last is the end id."""
     encoding = load_encoding(rank_file)
-    begins = np.zeros(encoding.max_token_value + 2, dtype=bool)
-    begins[-1] = True
+    size = encoding.max_token_value + 1
+    begins = np.zeros(size, dtype=bool)
     for token in encoding.token_byte_values():
         begins[encoding.encode_single_token(token)] = token.startswith(b" ")
-    return PieceCache(lambda words: [encoding.encode_ordinary(" " + w) for w in words]), begins
+    for listed in joins:
+        begins = np.concatenate([begins, begins[np.frombuffer(listed, np.int64) >> 32]])
+
+    def encode(words: list[str]) -> list[list[int]]:
+        found = [encoding.encode_ordinary(" " + w) for w in words]
+        if not joins:
+            return found
+        ids = join_pairs(np.fromiter((i for word in found for i in word), np.int64), joins, size)
+        edges, ids = [*np.flatnonzero(begins[ids]).tolist(), len(ids)], ids.tolist()
+        return [ids[a:b] for a, b in zip(edges, edges[1:])]
+
+    return PieceCache(encode), np.append(begins, True)
 
 
 @dataclass
@@ -67,10 +118,10 @@ class Spelled:
     end: np.ndarray
 
 
-def spell(texts: Texts, words, rank_file: str) -> Spelled:
+def spell(texts: Texts, words, rank_file: str, joins: tuple[bytes, ...] = ()) -> Spelled:
     """Ids of lower-cased ``texts``, each text opened and closed by an end id."""
-    cache, begins = _speller(rank_file)
-    at, n = cache.lookup(texts.data, words.start, words.end)
+    cache, begins = _speller(rank_file, joins)
+    at, n = cache.lookup(texts.data, words.start, words.end, words.hash)
     # Before each text's words stands its opening id, behind them the closing one.
     shift = 1 + 2 * words.doc
     end = np.cumsum(n) + shift
@@ -82,17 +133,25 @@ def spell(texts: Texts, words, rank_file: str) -> Spelled:
     return Spelled(ids, first, end - n, end)
 
 
-def _laid_out(column: pa.Array | pa.ChunkedArray, rank_file: str) -> tuple[np.ndarray, np.ndarray]:
+def _laid_out(column: pa.Array | pa.ChunkedArray, rank_file: str, joins: tuple[bytes, ...] = ()) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts one after another, and each text's first id."""
     ids, first = [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
     for texts in texts_of(column, _PART_BYTES):
         texts = texts.lower()
-        spelled = spell(texts, words_of(texts), rank_file)
+        spelled = spell(texts, words_of(texts), rank_file, joins)
         ids.append(spelled.ids)
         first.append(spelled.first[1:] + first[-1][-1])
     return np.concatenate(ids), np.concatenate(first)
 
 
+def _first_model(texts: pa.ChunkedArray, rank_file: str) -> attention.AttentionModel:
+    """A model of a few texts, with the pairs of ids that are common in them joined."""
+    joins = common_pairs(_laid_out(texts, rank_file)[0], _speller(rank_file)[1])
+    model = attention.train(*_laid_out(texts, rank_file, joins), _speller(rank_file, joins)[1])
+    model.joins = joins
+    return model
+
+
 def fit_attention(docs: DataFrame, rank_file: str, id_column: str = "doc_id", text_column: str = "text") -> attention.AttentionModel:
     """Train on the whole text of every document outside the held-out part.
 
@@ -106,7 +165,7 @@ def fit_attention(docs: DataFrame, rank_file: str, id_column: str = "doc_id", te
     sample = known.where(slot < int(min(1.0, 1.2 * SAMPLE_ROWS / max(known.count(), 1)) * (1 << 30))).limit(2 * SAMPLE_ROWS)
     first_model = fit_in_task(
         sample.select(spread_passages(F.col("text"), SAMPLE_CHARS).alias("text")),
-        lambda table: attention.train(*_laid_out(table["text"], rank_file), _speller(rank_file)[1]),
+        lambda table: _first_model(table["text"], rank_file),
     )
     names = sorted(first_model.parameters)
     n_ids = len(first_model.class_of)
@@ -117,8 +176,8 @@ def fit_attention(docs: DataFrame, rank_file: str, id_column: str = "doc_id", te
         total = np.zeros(padded, np.float32)
         for batch in batches:
             for texts in texts_of(batch.column(0), _TRAIN_BYTES):
-                ids, first = _laid_out(batch.column(0).slice(texts.first, len(texts)), rank_file)
-                model = attention.train(ids, first, _speller(rank_file)[1], epochs=1, start=first_model, rate=0.002)
+                ids, first = _laid_out(batch.column(0).slice(texts.first, len(texts)), rank_file, first_model.joins)
+                model = attention.train(ids, first, _speller(rank_file, first_model.joins)[1], epochs=1, start=first_model, at_once=512)
                 total[:n_ids] += np.bincount(ids, minlength=n_ids)
                 total[n_ids:size] += np.float32(len(ids)) * np.concatenate([model.parameters[n].ravel() for n in names])
         if total.any():
@@ -160,7 +219,7 @@ def word_chances(texts: Texts, words, model: attention.AttentionModel, rank_file
     A word is its ids given that a word begins, and that another one (or the
     end) begins after it; over all words these add up to one at most.
     """
-    s = spell(texts, words, rank_file)
+    s = spell(texts, words, rank_file, model.joins)
     chance, begins = model.score(s.ids, s.first)
     sums = np.concatenate([[0.0], np.cumsum(chance, dtype=float)])
     last = s.first[1:] - 1

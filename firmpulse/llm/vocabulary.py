@@ -69,11 +69,11 @@ class PieceCache:
         self.lengths = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
-    def lookup(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Start in ``ids`` and number of ids of each span of ``data``."""
+    def lookup(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Start in ``ids`` and number of ids of each span of ``data``; ``hashes`` are the spans' ``span_hashes`` if known."""
         if len(self.keys) > self.limit:
             self.clear()
-        distinct, first, back = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        distinct, first, back = np.unique(span_hashes(data, starts, ends) if hashes is None else hashes, return_index=True, return_inverse=True)
         at = np.searchsorted(self.keys, distinct)
         known = np.zeros(len(distinct), bool)
         inside = at < len(self.keys)

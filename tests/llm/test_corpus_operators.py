@@ -209,6 +209,50 @@ def test_language_model_learns_from_every_training_text(spark, monkeypatch):
     assert np.allclose(model.share, expected, atol=1e-5)
 
 
+def test_common_words_take_one_id_and_rare_ones_keep_theirs():
+    path = tokenizer_file("byte_bpe_50k.tiktoken")
+    texts = pa.array(["zorbaflim quandrexol the"] * 60 + ["vintuplaska", "", None])  # made-up words
+    ids, first = language_model._laid_out(texts, path)
+    joins = language_model.common_pairs(ids, language_model._speller(path)[1])
+    short, starts = language_model._laid_out(texts, path, joins)
+    assert (np.diff(starts)[:60] == 2 + 3).all() and np.diff(first)[0] > 2 + 3
+    assert (np.diff(starts)[60:] == np.diff(first)[60:]).all()
+    size = len(language_model._speller(path)[1]) - 1
+    parts = np.concatenate([np.frombuffer(j, np.int64) for j in joins])
+
+    def spelled(i):
+        return [i] if i < size else spelled(parts[i - size] >> 32) + spelled(parts[i - size] & 0xFFFFFFFF)
+
+    assert [b for i in short[1:4] for b in spelled(int(i))] == ids[1 : first[1] - 1].tolist()
+
+
+def test_attention_gradients_follow_the_loss():
+    rng = np.random.default_rng(3)
+    begins = np.append(np.arange(40) % 2 == 0, True)
+    ids = rng.integers(0, 40, 400)
+    ids[[0, 150, 151, 399]] = 40
+    first = np.array([0, 151, 400])
+    model = attention.train(ids, first, begins)
+    model.share[:] = 0  # the loss is that of the classes
+    inputs, target, score = attention.windows_of(ids, first, overlap=0)
+    used, found = model.gradients(inputs, np.where(score, model.class_of[ids[target]], -1).ravel())
+
+    def loss():
+        rows, own, bounds = attention._by_group(np.where(score, model.class_of[ids[target]], -1).ravel())
+        groups, members = model.shares(model.states(inputs)["hidden"][rows], bounds)
+        size, row = attention.CLASSES // attention.GROUPS, np.arange(len(rows))
+        return -np.log(groups[row, own // size].astype(float) * members[row, own % size]).mean()
+
+    for name, change in found.items():
+        values, rows = model.parameters[name], used if name == "embed" else slice(None)
+        old, step = values.copy(), np.float32(0.003 / np.linalg.norm(change))
+        values[rows] = old[rows] + step * change
+        above = loss()
+        values[rows] = old[rows] - step * change
+        assert np.isclose((above - loss()) / (2 * step), (change.astype(float) ** 2).sum(), rtol=0.05), name
+        values[:] = old
+
+
 def test_long_unseen_words_have_finite_scores(spark):
     path = tokenizer_file("byte_bpe_50k.tiktoken")
     texts = [f"the firm asked {i} questions about the contract" for i in range(60)]
